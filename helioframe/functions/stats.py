@@ -37,7 +37,7 @@ def safe_corr(x, y) -> Column:
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
     constant = (F.min(xs) == F.max(xs)) | (F.min(ys) == F.max(ys))
-    return F.when((F.count(xs) >= 2) & ~constant, F.corr(xs, ys))
+    return F.when((F.count(xs) >= 2) & ~constant, F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys)))
 
 
 def pair_count(x, y) -> Column:
