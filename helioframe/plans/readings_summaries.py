@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.functions.calendar import astronomical_season
 from helioframe.operators import summaries as S
 from helioframe.plans.readings_sql import nn, season_sql, with_current
 from helioframe.sources.readings import current_readings, invalid_time_rows
@@ -197,6 +198,25 @@ FROM current_readings GROUP BY sensor_id, CAST(ts AS DATE), month(ts), season
 """)
 
 
+def season_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Astronomical season of every day on which a sensor has a current reading.
+
+    The distinct (sensor, day) pairs are found with a partial aggregation before the shuffle, so the
+    exchange carries at most one row per sensor, day and map task.
+    """
+    days = current_readings(spark, data_dir).select("sensor_id", F.to_date("ts").alias("day")).distinct()
+    return days.select("sensor_id", "day", astronomical_season(F.month("day"), F.dayofmonth("day")).alias("season"))
+
+
+SEASON_BY_DATE_SQL = with_current("""
+, d AS (SELECT DISTINCT sensor_id, CAST(ts AS DATE) AS day FROM current_readings)
+SELECT sensor_id, day, CASE WHEN month(day) * 100 + day(day) < 321 THEN 'Winter'
+  WHEN month(day) * 100 + day(day) < 621 THEN 'Spring' WHEN month(day) * 100 + day(day) < 923 THEN 'Summer'
+  WHEN month(day) * 100 + day(day) < 1221 THEN 'Fall' ELSE 'Winter' END AS season
+FROM d
+""")
+
+
 def cloud_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.cloud_type_counts(current_readings(spark, data_dir), ["site_id"], "cloud_type")
 

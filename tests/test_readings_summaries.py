@@ -19,6 +19,7 @@ CASES = [
     ("tier_counts", ["sensor_id", "tier"]),
     ("peak_share", ["sensor_id", "season"]),
     ("resample_daily", ["sensor_id", "day"]),
+    ("season_by_date", ["sensor_id", "day"]),
     ("cloud_type_counts", ["site_id", "cloud_type"]),
     ("binned_response", ["sensor_id", "band"]),
     ("box_stats", ["sensor_id", "season"]),
