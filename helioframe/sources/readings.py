@@ -7,13 +7,12 @@ one row per sensor and reading time: the latest correction, ties to the highest
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from helioframe.functions.calendar import timestamp_from_parts
-from helioframe.session import checkpoint_root, scratch_path
+from helioframe.session import scratch_path
 from helioframe.sources.tables import read_table
 
 KEY = ("sensor_id", "ts")
@@ -89,37 +88,50 @@ def write_current_readings(current: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("day").parquet(path))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path`` (any file system the session can reach)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def upsert_current_readings(spark: SparkSession, table_path: str, arrivals: DataFrame) -> dict:
     """Merge newly arrived feed rows into the current-readings table at ``table_path``.
 
-    Only the days present among the valid arrivals are read, merged and overwritten (dynamic partition
-    overwrite), so the rest of the table is untouched. The merged days are first written to the shared
-    checkpoint folder, which cuts the read-write cycle on the same path. Rerunning an upsert with the same
-    arrivals, or after a stop part-way, gives the same table: the merge keeps the latest row per key, so it
-    is idempotent. Returns counts of arrivals, rows with invalid time parts and days rewritten.
+    Only the days present among the valid arrivals are read (partition pruning on ``day``), merged and
+    overwritten (dynamic partition overwrite), so the rest of the table is untouched. The merged days are
+    first written to the shared checkpoint folder, which cuts the read-write cycle on the same path.
+    Rerunning an upsert with the same arrivals, or after a stop part-way, gives the same table: the merge
+    keeps the latest row per key, so it is idempotent. Returns counts of arrivals and rows with invalid
+    time parts, and the list of days rewritten (distinct calendar days of one arrival batch, a small list).
     """
-    timed = with_reading_time(arrivals)
-    invalid = timed.where(F.col("ts").isNull()).select("reading_id").distinct().count()
-    fresh = timed.where(F.col("ts").isNotNull()).select(*CURRENT_COLUMNS).withColumn("day", F.to_date("ts"))
-    days = fresh.select("day").distinct()
-    if os.path.exists(table_path):
-        existing = spark.read.parquet(table_path).join(F.broadcast(days), "day", "left_semi") \
-            if days.count() <= 100_000 else spark.read.parquet(table_path).join(days, "day", "left_semi")
-        merged_input = existing.select(*CURRENT_COLUMNS, "day").unionByName(fresh)
-    else:
-        merged_input = fresh
-    merged = latest_per_key(merged_input.drop("day")).select(*CURRENT_COLUMNS).withColumn("day", F.to_date("ts"))
-    checkpoint_root(spark)
-    staged_path = scratch_path(spark, "current-readings-merge")
-    merged.repartition("day").write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    timed = with_reading_time(arrivals).persist()
     try:
-        staged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table_path)
+        invalid = timed.where(F.col("ts").isNull()).select("reading_id").distinct().count()
+        fresh = timed.where(F.col("ts").isNotNull()).select(*CURRENT_COLUMNS).withColumn("day", F.to_date("ts"))
+        days = sorted(r.day for r in fresh.select("day").distinct().collect())
+        if not days:
+            return {"arrivals": timed.count(), "invalid_time_rows": invalid, "days": days}
+        if table_exists(spark, table_path):
+            existing = spark.read.parquet(table_path).where(F.col("day").isin(days))
+            merged_input = existing.select(*CURRENT_COLUMNS, "day").unionByName(fresh)
+        else:
+            merged_input = fresh
+        merged = latest_per_key(merged_input.drop("day")).select(*CURRENT_COLUMNS).withColumn("day", F.to_date("ts"))
+        staged_path = scratch_path(spark, "current-readings-merge")
+        merged.repartition("day").write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            staged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table_path)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return {"arrivals": timed.count(), "invalid_time_rows": invalid, "days": days}
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return {"arrivals": arrivals.count(), "invalid_time_rows": invalid, "days_rewritten": days.count()}
+        timed.unpersist()
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
