@@ -34,10 +34,10 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.lag_features(current_readings(spark, data_dir), LAGS)
 
 
-_W = "OVER (PARTITION BY sensor_id ORDER BY ts"
+ROWS_BY_TIME = "OVER (PARTITION BY sensor_id ORDER BY ts"
 
 LAG_FEATURES_SQL = with_current("SELECT sensor_id, ts, " + ", ".join(
-    f"lag({c}, {k}) {_W}) AS {c}_lag_{k}" for c, ks in LAGS.items() for k in ks) + " FROM current_readings")
+    f"lag({c}, {k}) {ROWS_BY_TIME}) AS {c}_lag_{k}" for c, ks in LAGS.items() for k in ks) + " FROM current_readings")
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +45,14 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.rolling_stats(current_readings(spark, data_dir), ROLLING)
 
 
-def _roll_sql(c, n, lo, hi, tag):
-    frame = f"{_W} ROWS BETWEEN {lo} PRECEDING AND {hi})"
+def rolling_sql(c, n, lo, hi, tag):
+    frame = f"{ROWS_BY_TIME} ROWS BETWEEN {lo} PRECEDING AND {hi})"
     return (f"CASE WHEN count({nn(c)}) {frame} = {n} THEN avg({nn(c)}) {frame} END AS {c}_{tag}_mean_{n}, "
             f"CASE WHEN count({nn(c)}) {frame} = {n} THEN stddev_samp({nn(c)}) {frame} END AS {c}_{tag}_std_{n}")
 
 
 ROLLING_STATS_SQL = with_current("SELECT sensor_id, ts, " + ", ".join(
-    _roll_sql(c, n, n - 1, "CURRENT ROW", "roll") for c, ns in ROLLING.items() for n in ns) + " FROM current_readings")
+    rolling_sql(c, n, n - 1, "CURRENT ROW", "roll") for c, ns in ROLLING.items() for n in ns) + " FROM current_readings")
 
 
 def rolling_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def rolling_stats_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROLLING_STATS_PRIOR_SQL = with_current("SELECT sensor_id, ts, " + ", ".join(
-    _roll_sql(c, n, n, "1 PRECEDING", "prior") for c, ns in ROLLING_PRIOR.items() for n in ns) + " FROM current_readings")
+    rolling_sql(c, n, n, "1 PRECEDING", "prior") for c, ns in ROLLING_PRIOR.items() for n in ns) + " FROM current_readings")
 
 
 def differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIFFERENCES_SQL = with_current("SELECT sensor_id, ts, " + ", ".join(
-    f"{nn(c)} - lag({nn(c)}, {k}) {_W}) AS {c}_diff_{k}" for c, ks in DIFFERENCES.items() for k in ks) + " FROM current_readings")
+    f"{nn(c)} - lag({nn(c)}, {k}) {ROWS_BY_TIME}) AS {c}_diff_{k}" for c, ks in DIFFERENCES.items() for k in ks) + " FROM current_readings")
 
 
 def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXTENDED_FEATURES_SQL = with_current(f"""
-SELECT sensor_id, ts, lag(ghi, 168) {_W}) AS ghi_lag_168,
+SELECT sensor_id, ts, lag(ghi, 168) {ROWS_BY_TIME}) AS ghi_lag_168,
   CASE WHEN {nn('ghi')} IS NULL OR {nn('ghi')} = 0 THEN NULL ELSE {nn('dhi')} / {nn('ghi')} END AS diffuse_fraction,
   CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week
 FROM current_readings
