@@ -29,7 +29,8 @@ def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.specs_from_table(read_table(spark, data_dir, "model_specs"))
 
 
-def _with_part(frame: DataFrame, keys, pos="pos") -> DataFrame:
+def with_part(frame: DataFrame, keys, pos="pos") -> DataFrame:
+    """Adds ``part``: train for the first floor(0.8·n) positions of each key, test for the rest."""
     n = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     cut = F.floor(F.col("_n") * (1.0 - TEST_SIZE))
     return frame.join(n, list(keys)).withColumn("part", F.when(F.col(pos) < cut, "train").otherwise("test")).drop("_n")
@@ -65,7 +66,7 @@ def forecast_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = F.create_map(*[x for k, v in SEASON_SEGMENTS.items() for x in (F.lit(k), F.lit(v))])[F.col("season")]
     days = days.withColumn("segment", seg)
     keys = [*DAILY_KEYS, "season"]
-    framed = _with_part(with_positions(days, keys, ["day"], F.date_trunc("month", "day")), keys)
+    framed = with_part(with_positions(days, keys, ["day"], F.date_trunc("month", "day")), keys)
     specs = _specs(spark, data_dir).where(F.col("model").isin("arima", "sarima"))
     fc = FC.fit_forecast(framed.withColumnRenamed("ghi", "y"), specs, keys, "y", join_on=["segment"])
     return fc.select(*keys, "model", "pos", "step", "actual", "predicted", "status")
@@ -74,7 +75,7 @@ def forecast_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     months = passenger_months(spark, data_dir).where(F.col("passengers").isNotNull())
     framed = with_positions(months, ["route_id"], ["month_start"], F.date_trunc("year", "month_start"))
-    return _with_part(framed, ["route_id"]).withColumn("y", F.col("passengers").cast("double")) \
+    return with_part(framed, ["route_id"]).withColumn("y", F.col("passengers").cast("double")) \
         .withColumn("segment", F.lit("all"))
 
 
@@ -92,7 +93,7 @@ def weather_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("precipitation").isNotNull() & ~F.isnan("precipitation") & F.col("temperature").isNotNull()
         & ~F.isnan("temperature"))
     framed = with_positions(rows, ["station_id"], ["year", "month"], F.col("year"))
-    return _with_part(framed, ["station_id"]).withColumn("y", F.col("precipitation")).withColumn("segment", F.lit("all"))
+    return with_part(framed, ["station_id"]).withColumn("y", F.col("precipitation")).withColumn("segment", F.lit("all"))
 
 
 def sarimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
