@@ -83,6 +83,7 @@ def test_late_correction_clears_alert(spark, tmp_path):
     fix["ghi"] = fix["clearsky_ghi"]
     fix["reading_id"] = fix["reading_id"] + 10 ** 12
     fix["ingested_at"] = rows["ingested_at"].max() + pd.Timedelta(days=1)
+    fix = fix.astype(rows.dtypes.to_dict())
     fix.to_parquet(landing / "part-001.parquet", index=False)
     after = _sorted(S.stream_rule_alerts(spark, str(landing), work), ["sensor_id", "day", "rule"])
     cell = after[(after.sensor_id == hit.sensor_id) & (after.day == hit.day) & (after.rule == "ghi_above_clearsky")]
