@@ -31,26 +31,32 @@ def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
     return r, n
 
 
-def pair_correlations(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
-    """Unordered pairs (col_a before col_b in ``columns`` order) with r and n, one row per key and pair."""
-    keys = list(keys)
+def _pair_stats(df: DataFrame, columns: Sequence[str], keys: list[str]) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """One row per key with ``_{i}_r`` and ``_{i}_n`` for every unordered pair i (one wide aggregation)."""
     vals = df.select(*keys, *[nan_to_null(c).alias(c) for c in columns])
     pairs = list(combinations(columns, 2))
     aggs = []
     for i, (a, b) in enumerate(pairs):
         r, n = _pearson(F.col(a), F.col(b))
         aggs += [r.alias(f"_{i}_r"), n.alias(f"_{i}_n")]
-    g = vals.groupBy(*keys).agg(*aggs)
+    return vals.groupBy(*keys).agg(*aggs), pairs
+
+
+def pair_correlations(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
+    """Unordered pairs (col_a before col_b in ``columns`` order) with r and n, one row per key and pair."""
+    keys = list(keys)
+    g, pairs = _pair_stats(df, columns, keys)
     parts = ", ".join(f"'{a}', '{b}', `_{i}_r`, `_{i}_n`" for i, (a, b) in enumerate(pairs))
     return g.select(*keys, F.expr(f"stack({len(pairs)}, {parts}) AS (col_a, col_b, r, n)"))
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
-    """Every ordered pair a ≠ b with r and n; r(a, b) and r(b, a) come from the same computation."""
+    """Every ordered pair a ≠ b with r and n; r(a, b) and r(b, a) come from the same aggregated row."""
     keys = list(keys)
-    up = pair_correlations(df, columns, keys)
-    down = up.select(*keys, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n")
-    return up.unionByName(down)
+    g, pairs = _pair_stats(df, columns, keys)
+    parts = ", ".join(f"'{a}', '{b}', `_{i}_r`, `_{i}_n`, '{b}', '{a}', `_{i}_r`, `_{i}_n`"
+                      for i, (a, b) in enumerate(pairs))
+    return g.select(*keys, F.expr(f"stack({2 * len(pairs)}, {parts}) AS (col_a, col_b, r, n)"))
 
 
 def corr_pairs(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("sensor_id",), redundant: float = 0.95,
