@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,24 +74,33 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the way through a shuffle."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = pa.array([pack(text.as_buffer()) for text in batch.column("text")], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("run_key"), texts], ["id", "run_key", "packed"])
+
+
 def _unpack(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (at >> 14) & ((1 << 35) - 1), (at >> 7) & 0x7F, at & 0x7F
 
 
 def _cut(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     """The bytes of each run of windows, with the group that merges them."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for row in range(batch.num_rows):
             runs = batch.column("runs")[row].values
             at, anchor, blocks = (runs.field(c).to_numpy() for c in ("at", "anchor", "blocks"))
-            text = batch.column("text")[row].as_buffer()
+            text = unpack(batch.column("packed")[row].as_buffer())
             first, more, _ = _unpack(at)
             pieces = [text[a:b] for a, b in zip(first.tolist(), (first + more + LENGTH).tolist(), strict=True)]
             ids = np.full(len(at), batch.column("id")[row].as_py(), np.int64)
             block = (ids * 0x9E3779B1 >> 7) % blocks
             group = ((anchor.view(np.uint64) >> np.uint64(20)) + block.astype(np.uint64) * np.uint64(7919)) % np.uint64(groups)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group.astype(np.int64)), pa.array(anchor), pa.array(block), pa.array(blocks), pa.array(ids), pa.array(at), pa.array([x.to_pybytes() for x in pieces], pa.binary())],
+                [pa.array(group.astype(np.int64)), pa.array(anchor), pa.array(block), pa.array(blocks), pa.array(ids), pa.array(at), pa.array(pieces, pa.binary())],
                 ["group", "anchor", "block", "blocks", "id", "at", "bytes"],
             )
 
@@ -169,6 +179,11 @@ def _merged(table: pa.Table) -> pa.Table:
     return pa.table(out, ["id", "key", "start", "end", "anchor", "window"])
 
 
+def packed_texts(documents: DataFrame) -> DataFrame:
+    rows = documents.select("id", F.col("key").bitwiseAND(F.lit(0x3FFF)).alias("run_key"), "text")
+    return rows.mapInArrow(_packed, "id long, run_key long, packed binary")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """`id`, `key` and the sorted `spans` (start, end) of bytes in windows that start earlier; only texts that have any."""
     runs = documents.mapInArrow(_anchored, "anchor long, id long, at long")
@@ -177,9 +192,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     shared = runs.join(counts.select("anchor", "blocks"), "anchor")
     total = counts.agg(F.sum("count")).first()[0] or 0
     by_text = shared.groupBy("id", F.shiftright("at", 49).alias("run_key")).agg(F.collect_list(F.struct("at", "anchor", "blocks")).alias("runs"))
-    texts = documents.withColumn("run_key", F.col("key").bitwiseAND(F.lit(0x3FFF)))
     groups = total // ROWS_PER_GROUP + 1
-    cut = texts.join(by_text, ["id", "run_key"]).select("id", "text", "runs").mapInArrow(
+    cut = packed_texts(documents).join(stored(by_text), ["id", "run_key"]).select("id", "packed", "runs").mapInArrow(
         lambda rows: _cut(rows, groups), "group long, anchor long, block long, blocks long, id long, at long, bytes binary"
     )
     merged = stored(cut.groupBy("group").applyInArrow(_merged, "id long, key long, start long, end long, anchor long, window long"))
@@ -190,7 +204,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return spans.groupBy("id", F.col("key").alias("run_key")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def _joined(spans: pa.Scalar, n: int) -> list[tuple[int, int]]:
+def _joined(spans: pa.Scalar) -> list[tuple[int, int]]:
     """Overlapping and touching spans made one."""
     if not spans.is_valid:
         return []
@@ -201,11 +215,12 @@ def _joined(spans: pa.Scalar, n: int) -> list[tuple[int, int]]:
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            text = text.as_buffer().to_pybytes()
-            gone = _joined(spans, len(text))
+        for text, spans in zip(batch.column("packed"), batch.column("spans"), strict=True):
+            text = unpack(text.as_buffer())
+            gone = _joined(spans)
             edges = [0, *(x for span in gone for x in span), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
             rows.append((len(text), len(text) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept))
@@ -231,10 +246,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Repeated rows get the same result and do not remove each other; different texts under one id do, in a fixed order.
     """
     rows = _keyed(documents)
-    spans = repeated_spans(rows)
-    rows = rows.withColumn("run_key", F.col("key").bitwiseAND(F.lit(0x3FFF)))
+    spans = stored(repeated_spans(rows))
     doc_id = F.when(F.col("id") < (1 << 63) - 1, F.col("id")).alias("doc_id")
-    joined = rows.join(spans, ["id", "run_key"], "left").select(doc_id, "text", "spans")
+    joined = packed_texts(rows).join(spans, ["id", "run_key"], "left").select(doc_id, "packed", "spans")
     return joined.mapInArrow(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
