@@ -21,7 +21,7 @@ SAMPLE = 6_000
 NEIGHBOURS = 10
 MAX_PARTS = 64
 VECTORS_PER_PART = 1_000
-PROBED_SHARE = 0.4  # of the parts; more parts mean fewer vectors in each, not fewer that a query sees
+FOUND_SHARE = 0.97  # of the sample's neighbours that must lie in the parts that a query looks into
 BLOCK = 4_096
 SWEEPS, EPOCHS = 12, 60
 
@@ -130,13 +130,24 @@ def _ranked(queries: pa.Table, stored_vectors: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": found[0].astype(np.int64), "vec_id": found[1].astype(np.int64), "score": found[2].astype(np.float64)})
 
 
+def parts_to_probe(router: Router, points: np.ndarray, graph: np.ndarray, parts: int) -> int:
+    """How many of its likeliest parts a vector must look into to meet `FOUND_SHARE` of its neighbours in the sample."""
+    ranked = router.likely(points, parts)
+    place = np.argsort(ranked, axis=1)
+    needed = np.sort(place[np.arange(len(points))[:, None], ranked[:, 0][graph]].reshape(-1))
+    return int(needed[math.ceil(FOUND_SHARE * len(needed)) - 1]) + 1
+
+
 def fit_router(vectors: DataFrame, count: int) -> tuple[Router, int]:
-    """A router over the parts of the neighbour graph of at most `SAMPLE` vectors."""
+    """A router over the parts of the neighbour graph of at most `SAMPLE` vectors, and how many parts to probe."""
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toPandas()
     points = np.stack(sample["vector"].to_numpy()).astype(np.float64)
     parts = max(1, min(MAX_PARTS, count // VECTORS_PER_PART, len(points) // 20))
-    part = balanced_parts(points, neighbour_graph(points), parts) if parts > 1 else np.zeros(len(points), np.int64)
-    return Router(points, part, parts), parts
+    if parts == 1:
+        return Router(points, np.zeros(len(points), np.int64), 1), 1
+    graph = neighbour_graph(points)
+    router = Router(points, balanced_parts(points, graph, parts), parts)
+    return router, parts_to_probe(router, points, graph, parts)
 
 
 def nearest_vectors(embeddings: DataFrame, is_query: object, k: int = 10) -> DataFrame:
@@ -154,11 +165,10 @@ def nearest_vectors(embeddings: DataFrame, is_query: object, k: int = 10) -> Dat
     if sizes is None:
         return embeddings.sparkSession.createDataFrame([], empty)
     rows = rows.where(F.size("vector") == sizes["size"])
-    router, parts = fit_router(rows, sizes["count"])
+    router, probes = fit_router(rows, sizes["count"])
     shared = embeddings.sparkSession.sparkContext.broadcast(router)
     kind = "vec_id long, vector array<double>, part int"
     placed = stored(rows.select("vec_id", "vector").mapInArrow(lambda batches: _routed(batches, shared, 1), kind))
-    probes = max(1, math.ceil(parts * PROBED_SHARE))
     asked = stored(rows.where("asks").select("vec_id", "vector").mapInArrow(lambda batches: _routed(batches, shared, probes), kind))
     # Parts and their queries are cut into blocks of bounded size, and every block of queries meets every block of its part.
     blocks = {side: {r["part"]: math.ceil(r["count"] / BLOCK) for r in df.groupBy("part").count().collect()} for side, df in (("v", placed), ("q", asked))}
