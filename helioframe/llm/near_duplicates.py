@@ -25,6 +25,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
 BANDS, ROWS = 32, 4  # a pair at the threshold shares no band with a chance of 5e-8
 BATCH = 16
+HEAD_ROUNDS = 3
 MISS = 1e-6
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _STEPS = np.random.default_rng(8).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -148,9 +149,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     are null or have no words have an empty set and link with nothing. A row without a doc_id joins the group of an
     equal text but starts no group. Repeated rows each get a result.
 
-    First every node of a band is compared with the band's first node. Links found there join nearly all of a large
-    group. Only bands that still hold several groups are then compared pair by pair across those groups, so that no
-    link between different texts is lost.
+    In each of `HEAD_ROUNDS` rounds, the nodes of a band are compared with one node drawn for that band. Each node has
+    many bands and so meets many others, which soon joins nearly all of a large group. Only what then still shares a
+    band across groups is compared pair by pair, so that no link between different texts is lost.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     signed = stored(texts.mapInArrow(
@@ -162,21 +163,28 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         full.where("doc_id is not null").join(members.hint("shuffle_hash"), ["set_1", "set_2"]).where("doc_id = node")
         .dropDuplicates(["node"]).select("node", "signature")
     )
-    bands = stored(nodes.mapInArrow(_banded, "node long, band long"))
-    heads = bands.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(bands.join(heads, "band").select("band", F.col("node").alias("a"), "b"))
-    links = _confirm(shared.where("a != b").select("a", "b").distinct(), nodes, texts, shingle_words, similarity)
+    bands = nodes.mapInArrow(_banded, "node long, band long")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    bands = stored(bands.join(shared, "band"))
+    links = stored(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0))
     groups = components(links)
-    group = F.coalesce("component", "a")
-    placed = shared.join(groups, shared["a"] == groups["node"], "left").select("band", "a", "b", group.alias("group"))
-    open_bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-    open_bands = open_bands.where("low != high and n > 2").select("band")
-    rest = stored(placed.join(open_bands, "band").where("a != b"))
-    other = rest.select("band", F.col("a").alias("c"), F.col("group").alias("other"))
-    across = rest.join(other, "band").where("group < other").select(F.col("a"), F.col("c").alias("b")).distinct()
-    more = _confirm(across, nodes, texts, shingle_words, similarity)
-    if more.limit(1).count():
-        groups = components(links.unionByName(more))
+    for salt in range(HEAD_ROUNDS + 1):
+        placed = bands.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
+        mixed = placed.groupBy("band").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"),
+            F.min(F.struct(F.xxhash64(F.lit(salt), "band", "node").alias("draw"), "node", "group")).alias("head"),
+        ).where("low != high")
+        placed = stored(placed.join(mixed.select("band", "head"), "band"))
+        if not placed.limit(1).count():
+            break
+        if salt < HEAD_ROUNDS:
+            pairs = placed.where("group != head.group").select(F.col("node").alias("a"), F.col("head.node").alias("b"))
+        else:
+            other = placed.select("band", F.col("node").alias("b"), F.col("group").alias("other"))
+            pairs = placed.join(other, "band").where("group < other").select(F.col("node").alias("a"), "b")
+        more = _confirm(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), nodes, texts, shingle_words, similarity)
+        links = links.unionByName(more)
+        groups = components(links)
     named = members.join(groups, "node", "left").select("set_1", "set_2", F.coalesce("component", "node").alias("group"))
     out = signed.join(named, ["set_1", "set_2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))

@@ -254,6 +254,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """The documents with repeated strings cut out and all their columns; those of which nothing is left are dropped.
+
+    A cut can fall inside a character; what is left of that character goes too. `n_chars`, where there is one, is
+    counted anew. Documents that were empty before stay.
+    """
+    found = remove_repeats(documents).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "text_key", "kept").distinct()
+    found = stored(found)
+    same = documents["doc_id"].eqNullSafe(found["cut_id"]) & (text_key(documents["text"]) == found["text_key"])
+    cut = F.when(F.col("cut_id").isNull() & F.col("text_key").isNull(), documents["text"]).otherwise(F.decode(F.col("kept"), F.lit("UTF-8")))
+    joined = documents.join(found, same, "left").where("kept is null or length(kept) > 0")
+    columns = {"text": cut, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length(cut)) if "n_chars" in documents.columns else None}
+    return joined.select(*(columns[c].alias(c) if c in columns else documents[c] for c in documents.columns))
+
+
 def strip_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every stored document without repeated strings of 100 bytes."""
     return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
