@@ -79,7 +79,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pack = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         texts = pa.array([pack(text.as_buffer()) for text in batch.column("text")], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("run_key"), texts], ["id", "run_key", "packed"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), batch.column("run_key"), texts], ["id", "text_key", "run_key", "packed"])
 
 
 def _unpack(at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,8 +180,8 @@ def _merged(table: pa.Table) -> pa.Table:
 
 
 def packed_texts(documents: DataFrame) -> DataFrame:
-    rows = documents.select("id", F.col("key").bitwiseAND(F.lit(0x3FFF)).alias("run_key"), "text")
-    return rows.mapInArrow(_packed, "id long, run_key long, packed binary")
+    rows = documents.select("id", "key", F.col("key").bitwiseAND(F.lit(0x3FFF)).alias("run_key"), "text")
+    return rows.mapInArrow(_packed, "id long, text_key long, run_key long, packed binary")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -227,8 +227,8 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [list(x) for x in zip(*rows, strict=True)] or [[]] * 5
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True))],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"],
+            [batch.column("doc_id"), *(pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)), batch.column("text_key")],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept", "text_key"],
         )
 
 
@@ -240,7 +240,8 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
-    """Per document row: bytes, removed bytes, removed runs, the SHA-256 of the rest, and the rest itself as `kept`.
+    """Per document row: bytes, removed bytes, removed runs, the SHA-256 of the rest, the rest itself as `kept`,
+    and `text_key`, which tells apart rows that share an id.
 
     A string counts as earlier if it starts in a smaller doc_id, or before in the same text. Null texts are empty.
     Repeated rows get the same result and do not remove each other; different texts under one id do, in a fixed order.
@@ -248,27 +249,30 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     rows = _keyed(documents)
     spans = stored(repeated_spans(rows))
     doc_id = F.when(F.col("id") < (1 << 63) - 1, F.col("id")).alias("doc_id")
-    joined = packed_texts(rows).join(spans, ["id", "run_key"], "left").select(doc_id, "packed", "spans")
+    joined = packed_texts(rows).join(spans, ["id", "run_key"], "left").select(doc_id, "text_key", "packed", "spans")
     return joined.mapInArrow(
-        _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+        _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary, text_key long"
     )
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents with repeated strings cut out and all their columns; those of which nothing is left are dropped.
 
-    A cut can fall inside a character; what is left of that character goes too. `n_chars`, where there is one, is
-    counted anew. Documents that were empty before stay.
+    Where a cut falls inside a character, the rest of that character goes too, and with it any replacement marks
+    (U+FFFD) of that text. `n_chars`, where there is one, is counted anew. Texts that were empty before stay.
     """
-    found = remove_repeats(documents).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "text_key", "kept").distinct()
-    found = stored(found)
-    same = documents["doc_id"].eqNullSafe(found["cut_id"]) & (text_key(documents["text"]) == found["text_key"])
-    cut = F.when(F.col("cut_id").isNull() & F.col("text_key").isNull(), documents["text"]).otherwise(F.decode(F.col("kept"), F.lit("UTF-8")))
-    joined = documents.join(found, same, "left").where("kept is null or length(kept) > 0")
-    columns = {"text": cut, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length(cut)) if "n_chars" in documents.columns else None}
-    return joined.select(*(columns[c].alias(c) if c in columns else documents[c] for c in documents.columns))
+    found = remove_repeats(documents).where("n_removed > 0")
+    found = stored(found.select(F.col("doc_id").alias("_cut_id"), F.col("text_key").alias("_cut_key"), F.col("kept").alias("_kept")).distinct())
+    same = documents["doc_id"].eqNullSafe(found["_cut_id"]) & (text_key(documents["text"]) == found["_cut_key"])
+    rest = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("_cut_key").isNull(), documents["text"]).otherwise(rest)
+    changed = {"text": text}
+    if "n_chars" in documents.columns:
+        changed["n_chars"] = F.when(F.col("_cut_key").isNull(), documents["n_chars"]).otherwise(F.length(text).cast("long"))
+    joined = documents.join(found, same, "left").where("_cut_key is null or length(_kept) > 0")
+    return joined.select(*(changed.get(c, documents[c]).alias(c) for c in documents.columns))
 
 
 def strip_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every stored document without repeated strings of 100 bytes."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+    return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept", "text_key")

@@ -12,7 +12,7 @@ import pytest
 from helioframe.llm.components import components
 from helioframe.llm.decontamination import drop_contaminated, find_contamination
 from helioframe.llm.near_duplicates import fewest_matches, keep_one_of_each_group, near_duplicate_groups
-from helioframe.llm.repeated_text import remove_repeats
+from helioframe.llm.repeated_text import remove_repeats, without_repeats
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, word string, id long"
 
@@ -94,6 +94,16 @@ def test_large_groups_are_merged_across_blocks(documents, monkeypatch):
     assert {r["doc_id"]: r["kept_sha256"] for r in remove_repeats(documents).collect()} == whole
 
 
+def test_cut_texts_keep_their_columns(documents):
+    cut = without_repeats(documents)
+    assert cut.columns == documents.columns
+    expected = {}
+    for r in remove_repeats(documents).collect():
+        if r["n_removed"] < r["n_bytes"] or not r["n_bytes"]:
+            expected[r["doc_id"]] = bytes(r["kept"]).decode(errors="ignore")
+    assert {r["doc_id"]: r["text"] or "" for r in cut.collect()} == expected
+
+
 def test_repeated_rows_keep_each_other(spark):
     rows = spark.createDataFrame([(1, "ab" * 20 + "c" * 80), (1, "ab" * 20 + "c" * 80), (None, "z" * 50)], "doc_id long, text string")
     assert [r["n_removed"] for r in remove_repeats(rows).collect()] == [0, 0, 0]
