@@ -100,14 +100,14 @@ def mix_sources(
     inside = ordered.join(small_side(last), [*LEVELS, "slot"])
     used = F.col("start") + F.sum("tokens").over(Window.partitionBy(LEVELS).orderBy("place"))
     inside = inside.withColumn("used", used).where("used <= rest").groupBy(LEVELS).agg(F.max("place").alias("inner"))
-    first = F.shiftleft(F.col("slot").cast("long"), 64 - _SLOT_BITS) - 1
-    cuts = last.join(inside, LEVELS, "left").select(*LEVELS, F.coalesce("inner", first).alias("cut"), F.lit(True).alias("is_cut"))
+    cuts = last.join(inside, LEVELS, "left").select(*LEVELS, F.col("slot").alias("cut_slot"), F.col("inner").alias("cut"))
     plans = stored(plans.join(cuts, LEVELS, "left"))
     named = [F.col(c).alias(f"leaf_{c}") for c in LEVELS]
-    plans = small_side(plans.select(*named, F.col("full").alias("leaf_full"), F.col("cut").alias("leaf_cut")))
+    plans = small_side(plans.select(*named, F.col("full").alias("leaf_full"), F.col("cut_slot").alias("leaf_slot"), F.col("cut").alias("leaf_cut")))
     leaf = [column.eqNullSafe(F.col(f"leaf_{name}")) for column, name in zip(_levels(documents), LEVELS, strict=True)]
-    partial = F.xxhash64(F.lit(seed), F.col("leaf_full"), documents["doc_id"]) <= F.col("leaf_cut")
-    times = F.col("leaf_full") + F.coalesce(partial, F.lit(False)).cast("int")
+    place = F.xxhash64(F.lit(seed), F.col("leaf_full"), documents["doc_id"])
+    partial = F.coalesce(F.shiftright(place, 64 - _SLOT_BITS) < F.col("leaf_slot"), F.lit(False)) | F.coalesce(place <= F.col("leaf_cut"), F.lit(False))
+    times = F.col("leaf_full") + partial.cast("int")
     epochs = F.when(times > 0, F.sequence(F.lit(0), times - 1))
     kept = [documents[c] for c in documents.columns if c != "epoch"]
     return documents.join(plans, leaf).select(*kept, F.explode(epochs).alias("epoch"))
