@@ -9,8 +9,10 @@ the number of distinct readings (bounded by the sensor's resolution), not with t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,8 +56,6 @@ def histogram(df: DataFrame, value: str = "ghi", keys: Sequence[str] = ("sensor_
 
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
-# Kernel contributions beyond this many bandwidths are below 1e-17 of the kernel's peak and are skipped.
-KDE_CUTOFF = 9.0
 
 
 def kde(df: DataFrame, value: str = "ghi", keys: Sequence[str] = ("sensor_id",), points: int = 1000,
@@ -63,9 +63,8 @@ def kde(df: DataFrame, value: str = "ghi", keys: Sequence[str] = ("sensor_id",),
     """Gaussian kernel density with Scott's bandwidth s·n^(−1/5) on ``points`` grid points.
 
     The grid spans min − range/2 to max + range/2; groups need n ≥ 2 and a nonzero std. Values are first
-    reduced to (distinct value, count). Each distinct value then adds its weighted kernel to the grid points
-    within ``KDE_CUTOFF`` bandwidths, exploded locally next to the value (the group statistics arrive by a
-    join on one row per group), and a partial aggregation per grid point collapses them before the shuffle.
+    reduced to (distinct value, count). Each task adds up the kernels of its values over the whole grid, and the
+    sums of all tasks are added per grid point.
     """
     keys = list(keys)
     vals = _values(df, value, keys, positive_only)
@@ -77,15 +76,21 @@ def kde(df: DataFrame, value: str = "ghi", keys: Sequence[str] = ("sensor_id",),
                  .withColumn("_step", 2 * (F.col("_hi") - F.col("_lo")) / (points - 1)) \
                  .select(*keys, "_n", "_h", "_g0", "_step")
     distinct = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).join(stats, keys)
-    reach = KDE_CUTOFF * F.col("_h")
-    first = F.greatest(F.lit(0), F.ceil((F.col("_v") - reach - F.col("_g0")) / F.col("_step")).cast("int"))
-    last = F.least(F.lit(points - 1), F.floor((F.col("_v") + reach - F.col("_g0")) / F.col("_step")).cast("int"))
-    bounded = distinct.withColumn("_first", first).withColumn("_last", last).where(F.col("_first") <= F.col("_last"))
-    near = bounded.select(*keys, "_v", "_c", "_h", "_g0", "_step",
-                          F.explode(F.sequence(F.col("_first"), F.col("_last"))).alias("idx"))
-    x = F.col("_g0") + F.col("idx") * F.col("_step")
-    kernel = F.col("_c") * F.exp(-0.5 * F.pow((x - F.col("_v")) / F.col("_h"), 2))
-    sums = near.groupBy(*keys, "idx").agg(F.sum(kernel).alias("_sum"))
+
+    def kernel_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, part in batch.groupby(keys, sort=False, dropna=False):
+                one = part.iloc[0]
+                grid = one["_g0"] + np.arange(points) * one["_step"]
+                total = np.zeros(points)
+                for at in range(0, len(part), 256):
+                    v, c = (part[x].to_numpy(dtype=float)[at:at + 256, None] for x in ("_v", "_c"))
+                    total += (c * np.exp(-0.5 * ((grid - v) / one["_h"]) ** 2)).sum(axis=0)
+                yield pd.DataFrame({**{k: [one[k]] * points for k in keys}, "idx": np.arange(points), "_sum": total})
+
+    schema = ", ".join([f"{k} {t}" for k, t in stats.select(*keys).dtypes] + ["idx int", "_sum double"])
+    near = distinct.select(*keys, "_v", "_c", "_h", "_g0", "_step").mapInPandas(kernel_sums, schema)
+    sums = near.groupBy(*keys, "idx").agg(F.sum("_sum").alias("_sum"))
     grid = stats.select(*keys, "_n", "_h", "_g0", "_step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
     out = grid.join(sums, [*keys, "idx"], "left")
     return out.select(*keys, F.col("idx").cast("int").alias("idx"), (F.col("_g0") + F.col("idx") * F.col("_step")).alias("x"),

@@ -53,7 +53,7 @@ def hourly_profile(df: DataFrame, value: str = "ghi", keys: Sequence[str] = ("se
     half = F.lit(Z95) * F.col("std") / F.sqrt(F.col("n"))
     return g.select(
         *keys, "hour", "n", "mean", "median", "std", "min", "max",
-        F.greatest(F.lit(0.0), F.col("mean") - half).alias("ci_low"),
+        F.when(F.col("n") >= 2, F.greatest(F.lit(0.0), F.col("mean") - half)).alias("ci_low"),
         (F.col("mean") + half).alias("ci_high"),
         (F.col("mean") - F.col("std")).alias("band_low"),
         (F.col("mean") + F.col("std")).alias("band_high"),
@@ -170,8 +170,7 @@ def season_coverage(df: DataFrame, keys: Sequence[str] = ("sensor_id",), ts: str
     g = with_season(df.select(*keys, ts), ts).groupBy(*keys, "season").agg(
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy(*keys))
-    span = F.floor((F.unix_micros(F.col("last_ts").cast("timestamp")) - F.unix_micros(F.col("first_ts").cast("timestamp")))
-                   / F.lit(86_400_000_000)).cast("int")
+    span = F.extract(F.lit("DAY"), F.col("last_ts") - F.col("first_ts")).cast("int")
     return g.select(*keys, "season", "first_ts", "last_ts", span.alias("span_days"), "rows",
                     (F.col("rows") / total).alias("share"))
 

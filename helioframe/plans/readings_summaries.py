@@ -36,7 +36,7 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_PROFILE_SQL = with_current("""
 SELECT sensor_id, hour(ts) AS hour, count(*) AS n, avg(ghi) AS mean, quantile_cont(ghi, 0.5) AS median,
        stddev_samp(ghi) AS std, min(ghi) AS min, max(ghi) AS max,
-       greatest(0, avg(ghi) - 1.96 * stddev_samp(ghi) / sqrt(count(*))) AS ci_low,
+       CASE WHEN count(*) >= 2 THEN greatest(0, avg(ghi) - 1.96 * stddev_samp(ghi) / sqrt(count(*))) END AS ci_low,
        avg(ghi) + 1.96 * stddev_samp(ghi) / sqrt(count(*)) AS ci_high,
        avg(ghi) - stddev_samp(ghi) AS band_low, avg(ghi) + stddev_samp(ghi) AS band_high
 FROM current_readings WHERE ghi >= 5 AND NOT isnan(ghi) GROUP BY ALL

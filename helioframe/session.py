@@ -6,17 +6,20 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "helioframe") -> SparkSession:
     """A local session for command-line runs and tests; clusters supply their own session."""
+    shared = SparkConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="helioframe-")
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.checkpoint.dir", shared)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
@@ -28,15 +31,14 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
-    It is read from ``spark.checkpoint.dir``. Only when the setting is absent (a local run) is a fresh
-    folder under the system temporary directory created and recorded in the session.
+    It is read from ``spark.checkpoint.dir``. ``local_session`` sets a temporary folder there; a cluster must name one
+    that the driver and all executors share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="helioframe-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -44,12 +46,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name below the shared checkpoint root for one job's intermediate table."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder so later stages do not recompute its lineage.
-
-    Reliable checkpoints survive the loss of executors, unlike local checkpoints.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -49,12 +49,11 @@ def invalid_time_rows(readings: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys=KEY, order=("ingested_at", "reading_id")) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Written as a ``max`` over a struct led by the ordering columns, so each map task keeps only its own
-    latest row per key before the shuffle (partial aggregation); exact repeats collapse on the way.
+    Each column is an aggregate of its own, so Spark drops the columns that a job does not use and never reads
+    them. Each map task keeps only its own latest row per key before the shuffle; exact repeats collapse on the way.
     """
-    others = [c for c in rows.columns if c not in keys and c not in order]
-    packed = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("_latest")
-    return rows.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in (*order, *others)])
+    latest = F.struct(*order)
+    return rows.groupBy(*keys).agg(*[F.max_by(c, latest).alias(c) for c in rows.columns if c not in keys])
 
 
 def current_readings_from(readings: DataFrame) -> DataFrame:
@@ -132,7 +131,3 @@ def upsert_current_readings(spark: SparkSession, table_path: str, arrivals: Data
         return {"arrivals": timed.count(), "invalid_time_rows": invalid, "days": days}
     finally:
         timed.unpersist()
-
-
-def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CURRENT_COLUMNS)
