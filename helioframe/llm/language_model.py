@@ -23,7 +23,7 @@ from helioframe.llm.texts import Powers, slices, words
 SAMPLE = 1_500  # documents that the recurrent network learns from
 OWN_CLASS = 40  # most frequent words with a class each
 GROUPS = 8
-HEAD = 1 << 18  # words whose counts go to every task; the counts of all others are joined
+HEAD = 1 << 17  # words whose counts go to every task; the counts of all others are joined
 HIDDEN = 24
 STREAMS, WINDOW, EPOCHS, RATE = 32, 20, 3, 0.01
 _FOLD = np.arange(256)
@@ -52,24 +52,18 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
     return low * 256 + np.r_[low[1:], 32][: len(low)]
 
 
-def spelling_groups(data: np.ndarray, starts: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-    """The likeliest group of each stretch of bytes that begins at `starts`."""
-    if not len(starts):
-        return np.empty(0, np.int64)
-    return np.add.reduceat(spelling[byte_pairs(data)], starts, axis=0).argmax(axis=1)
-
-
 def fit_spelling(data: np.ndarray, offsets: np.ndarray, groups: int = GROUPS, rounds: int = 12) -> np.ndarray:
     """Cluster documents by their pairs of bytes; the log chances of the pairs in each cluster."""
-    pairs, size = byte_pairs(data), np.diff(offsets)
+    pairs, size = byte_pairs(data).astype(np.uint16), np.diff(offsets)
     filled = np.flatnonzero(size)
+    spans = list(zip(offsets[filled].tolist(), offsets[filled + 1].tolist(), strict=True))
     owner = np.repeat(np.arange(len(filled)), size[filled])
     member = np.random.default_rng(3).integers(0, groups, len(filled))
     table = np.zeros((1 << 16, groups), np.float32)
     for _ in range(rounds if len(filled) else 0):
         counts = np.stack([np.bincount(pairs[member[owner] == g], minlength=1 << 16) for g in range(groups)], axis=1) + 0.05
         table = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-        member = np.add.reduceat(table[pairs], offsets[:-1][filled], axis=0).argmax(axis=1)
+        member = np.array([table[pairs[a:b]].sum(axis=0).argmax() for a, b in spans])
     return table
 
 
@@ -175,7 +169,6 @@ def _counted(batches: Iterator[pa.RecordBatch], spelling: object) -> Iterator[pa
         hashes, groups = [], []
         for _, data, offsets in slices(batch.column("text")):
             found, start, _, _ = words(data, offsets, power)
-            found, at = np.unique(found, return_index=True)[:2] if not len(found) else (found, None)
             hashes.append(found)
             groups.append(spelling_groups_of_words(data, start, spelling.value))
         if not hashes:
@@ -213,7 +206,7 @@ class Model:
 
 def _encoded(column: pa.Array, classes: Classes, power: Powers) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Word hashes, class tokens with the end of each text, and the bounds of the words."""
-    for _, data, offsets in slices(column, 1 << 22):
+    for _, data, offsets in slices(column, 1 << 21):
         hashes, start, _, bounds = words(data, offsets, power)
         found = classes.of(hashes, spelling_groups_of_words(data, start, classes.spelling))
         yield hashes, np.insert(found, bounds[1:], classes.end), bounds
@@ -270,6 +263,19 @@ def _bytes(documents: DataFrame) -> DataFrame:
     )
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words, at most `most`: all words from a count on, which is found from the sizes of count classes."""
+    step = F.floor(8 * F.log2("n"))
+    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    least, held = None, 0
+    for row in sizes:
+        held += row["count"]
+        if held > most:
+            break
+        least = row["step"]
+    return counts.limit(0) if least is None else counts.where(step >= least)
+
+
 def train_model(training: DataFrame) -> tuple[Model, DataFrame]:
     """The model, and the counts of all training words."""
     context = training.sparkSession.sparkContext
@@ -280,7 +286,7 @@ def train_model(training: DataFrame) -> tuple[Model, DataFrame]:
     shared = context.broadcast(spelling)
     counts = training.select("text").mapInArrow(lambda rows: _counted(rows, shared), "word long, group int, n long")
     counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n"), F.min("group").alias("group")))
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
+    head = frequent_words(counts, HEAD).toPandas().sort_values(["n", "word"], ascending=[False, True])
     texts = training.count()
     own = np.sort(head["word"].to_numpy()[:OWN_CLASS].view(np.uint64))
     classes = Classes(own, spelling)

@@ -154,7 +154,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts and labels of the documents that the dictionaries may learn from; a fifth of the ids is held out."""
     marks = labels.where((id_fold(F.col("doc_id"), 5) != 0) & F.col("toxic").isNotNull()).select(F.col("doc_id").alias("marked"), "toxic")
     marks = small_side(stored(marks.dropDuplicates(["marked"])))
-    return documents.join(marks, documents["doc_id"] == F.col("marked")).select(documents["doc_id"], documents["text"], marks["toxic"])
+    return documents.join(marks, documents["doc_id"] == marks["marked"]).select(documents["doc_id"], documents["text"], marks["toxic"])
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ def test_network_gradients_match_differences():
 
 
 def test_scores_of_texts(spark, texts, monkeypatch):
-    monkeypatch.setattr("helioframe.llm.language_model.HEAD", 50)
+    monkeypatch.setattr("helioframe.llm.language_model.HEAD", 70)
     rows = [(k, text) for k, text, _ in texts] + [(500, None), (501, ""), (502, "neverseen KA ka"), (3, texts[3][1])]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     training = documents.where("doc_id < 150")
