@@ -1,7 +1,7 @@
 """Feature, split and scaling jobs over each sensor's current readings.
 
 Look-back features order each sensor's rows by time and count rows, not elapsed time, so gaps are not
-filled. Scaled tables can be written out as Parquet by passing an output path.
+filled. Scaled tables are written as Parquet, in a given folder or below the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from helioframe.operators import features as X
 from helioframe.operators import scaling as Sc
 from helioframe.operators import splits as Sp
 from helioframe.plans.readings_sql import nn, season_sql, with_current
+from helioframe.session import written
 from helioframe.sources.readings import current_readings
 
 # Lag columns and lags (in rows) of the lag job.
@@ -159,13 +160,11 @@ def random_split(spark: SparkSession, data_dir: str, test_size: float = 0.2, see
     return Sp.random_split(frame, test_size=test_size, seed=seed).select("sensor_id", "pos", "part")
 
 
-def minmax_scale(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Min-max scaled GHI, temperature, humidity and wind speed per sensor; written out if a path is given."""
+def minmax_scale(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Min-max scaled GHI, temperature, humidity and wind speed per sensor, written as ``minmax_readings``."""
     out = Sc.minmax_scale(current_readings(spark, data_dir), SCALED).select(
         "sensor_id", "ts", *[f"{c}_mm" for c in SCALED])
-    if output_path is not None:
-        out.write.mode("overwrite").parquet(output_path)
-    return out
+    return written(out, "minmax_readings", folder)
 
 
 MINMAX_SCALE_SQL = with_current("SELECT sensor_id, ts, " + ", ".join(
@@ -174,13 +173,12 @@ MINMAX_SCALE_SQL = with_current("SELECT sensor_id, ts, " + ", ".join(
     + " FROM current_readings WINDOW s AS (PARTITION BY sensor_id)")
 
 
-def zscore_scale(spark: SparkSession, data_dir: str, ddof: int = 0, output_path: str | None = None) -> DataFrame:
-    """Z-scored GHI, temperature, humidity and wind speed per sensor (population std by default)."""
+def zscore_scale(spark: SparkSession, data_dir: str, ddof: int = 0, folder: str | None = None) -> DataFrame:
+    """Z-scored GHI, temperature, humidity and wind speed per sensor (population std by default), written as
+    ``zscore_readings``."""
     out = Sc.zscore_scale(current_readings(spark, data_dir), SCALED, ddof=ddof).select(
         "sensor_id", "ts", *[f"{c}_z" for c in SCALED])
-    if output_path is not None:
-        out.write.mode("overwrite").parquet(output_path)
-    return out
+    return written(out, "zscore_readings", folder)
 
 
 ZSCORE_SCALE_SQL = with_current("SELECT sensor_id, ts, " + ", ".join(

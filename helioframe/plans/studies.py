@@ -23,12 +23,13 @@ from helioframe.operators.ordered import month_block, with_positions
 from helioframe.plans import forecast_jobs as fj
 from helioframe.plans import monthly_jobs as mj
 from helioframe.plans import readings_models as rm
+from helioframe.session import written
 from helioframe.sources.readings import current_readings
 from helioframe.sources.season_files import load_season_files
 from helioframe.sources.tables import read_table
 
 # Boosting presets (rounds, step, depth) of the monthly studies.
-PASSENGER_BOOSTING = (1000, 0.05, 5)
+PASSENGER_BOOSTING = (100, 0.3, 5)
 WEATHER_BOOSTING = (100, 0.1, 5)
 # Precipitation lags (in months) of the weather boosting model.
 WEATHER_LAGS = (1, 7, 30, 90)
@@ -93,33 +94,36 @@ def monthly_growth_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The tree models learn log passengers from lag, season and trend features and are scored after turning
     predictions back into passengers; the ARIMA models forecast passengers one month ahead, refitting on
-    the growing history.
+    the growing history. All models train on the same first 80% of a route's months and are scored on the same
+    later months.
     """
+    frame = fj.passenger_frame(spark, data_dir)
     feats = mj.passenger_features(spark, data_dir).withColumn("trend", F.col("trend").cast("double"))
-    train, test = Rg.split_by_position(feats, ["route_id"], "trend")
-    _, forest = Rg.random_forest(train, test, mj.PASSENGER_FEATURES, "log_passengers")
+    feats = written(feats.join(frame.select("route_id", "month_start", "pos", "part"), ["route_id", "month_start"]),
+                    "passenger-features")
+    train, test = feats.where("part = 'train'"), feats.where("part = 'test'")
+    forest = mj.predict_log_passengers(Rg.random_forest, train, test)
     rounds, step, depth = PASSENGER_BOOSTING
-    _, boosted = Rg.boosted_trees(train, test, mj.PASSENGER_FEATURES, "log_passengers", rounds, step, depth)
+    boosted = mj.predict_log_passengers(Rg.boosted_trees, train, test, rounds=rounds, step=step, depth=depth)
 
     def trees(pred: DataFrame, name: str) -> DataFrame:
-        return pred.select("route_id", F.lit(name).alias("model"), F.col("trend").alias("pos"),
+        return pred.select("route_id", F.lit(name).alias("model"), "pos",
                            F.exp("log_passengers").alias("actual"), F.exp("predicted").alias("predicted"))
 
-    frame = fj.passenger_frame(spark, data_dir)
     arima = FC.walk_forward(frame, ["route_id"], A.Order(p=1, d=1, q=1), "y", model="walk_forward_arima")
     sarima = FC.walk_forward(frame, ["route_id"], A.Order(p=1, d=1, q=1, sp=1, sd=1, sq=0, period=12), "y",
                              model="walk_forward_sarima")
     cols = ["route_id", "model", "pos", "actual", "predicted"]
-    allfc = trees(forest, "random_forest").unionByName(trees(boosted, "boosted_trees")) \
-        .unionByName(arima.select(*cols)).unionByName(sarima.select(*cols))
-    return _score(allfc, ["route_id"])
+    steps = arima.select(*cols).unionByName(sarima.select(*cols)).join(test.select("route_id", "pos"), ["route_id", "pos"], "left_semi")
+    allfc = trees(forest, "random_forest").unionByName(trees(boosted, "boosted_trees")).unionByName(steps)
+    return _score(written(allfc, "passenger-forecasts"), ["route_id"])
 
 
 def weather_features(rows: DataFrame) -> DataFrame:
     """Season flags and precipitation lags per station, over months in time order; warm-up rows dropped."""
     feats = lookback_features(
         rows, ["station_id"], "month_start", lambda w: lag_exprs({"precipitation": WEATHER_LAGS}, w),
-        max(WEATHER_LAGS), keep=["pos", "precipitation", "temperature", "month"], block=F.year("month_start"))
+        max(WEATHER_LAGS), keep=["row", "part", "precipitation", "temperature", "month"], block=F.year("month_start"))
     out = feats.select("*", *season_columns(F.col("month"))).drop("season")
     return out.na.drop(subset=[f"precipitation_lag_{k}" for k in WEATHER_LAGS])
 
@@ -129,15 +133,18 @@ WEATHER_FEATURES = ("temperature", "is_winter", "is_spring", "is_summer", "is_fa
 
 
 def monthly_weather_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station: ARIMA(1,1,1), SARIMA (1,1,1)(1,1,1,12) and boosting on season flags and lags, by MAE and RMSE."""
+    """Per station: ARIMA(1,1,1), SARIMA (1,1,1)(1,1,1,12) and boosting on season flags and lags, by MAE and RMSE.
+
+    All models are scored on the same months: the last 20% of a station's months that have all lags.
+    """
     frame = fj.weather_frame(spark, data_dir)
     specs = _specs(spark, data_dir, "all", "arima", "sarima").where((F.col("model") == "arima") | (F.col("sq") == 1))
     fc = FC.fit_forecast(frame, specs, ["station_id"], "y", join_on=["segment"])
-    rows = frame.select("station_id", "pos", "precipitation", "temperature", "month",
+    rows = frame.select("station_id", F.col("pos").alias("row"), "part", "precipitation", "temperature", "month",
                         F.make_date("year", "month", F.lit(1)).alias("month_start"))
-    feats = with_positions(weather_features(rows), ["station_id"], ["month_start"], F.year("month_start"),
-                           name="fpos").drop("_blk")
-    train, test = Rg.split_by_position(feats, ["station_id"], "fpos")
+    feats = written(weather_features(rows).withColumnRenamed("row", "pos"), "weather-features")
+    train, test = feats.where("part = 'train'"), feats.where("part = 'test'")
+    fc = fc.join(test.select("station_id", "pos"), ["station_id", "pos"], "left_semi")
     rounds, step, depth = WEATHER_BOOSTING
     _, boosted = Rg.boosted_trees(train, test, WEATHER_FEATURES, "precipitation", rounds, step, depth)
     cols = ["station_id", "model", "pos", "actual", "predicted"]

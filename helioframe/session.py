@@ -7,7 +7,7 @@ import tempfile
 import uuid
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "helioframe") -> SparkSession:
@@ -46,3 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name below the shared checkpoint root for one job's intermediate table."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, name: str, folder: str | None = None, file_format: str = "parquet") -> DataFrame:
+    """Write a job's table as ``folder/name`` and return it read back, so that its plan runs once.
+
+    Without a folder the table gets a new one below the shared checkpoint root. A table that is already there is never
+    replaced: Spark stops with an error. ``file_format`` is ``parquet`` or ``csv`` (with a header line).
+    """
+    path = scratch_path(df.sparkSession, name) if folder is None else os.path.join(folder, name)
+    options = {"header": "true"} if file_format == "csv" else {}
+    df.write.format(file_format).options(**options).save(path)
+    return df.sparkSession.read.schema(df.schema).format(file_format).options(**options).load(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.session import written
 from helioframe.sources.tables import read_table
 
 # Header name in the export file → output column and type.
@@ -67,16 +68,24 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good.select(*cols), rejected
 
 
-def export_file_report(lines: DataFrame) -> DataFrame:
-    """Accepted and rejected data lines per file."""
-    accepted, rejected = parse_export_lines(lines)
-    a = accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("accepted"))
+def export_file_report(lines: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Accepted and rejected data lines per file, files without data lines included."""
+    a =accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("accepted"))
     r = rejected.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
     files = lines.select("file_name").distinct()
     return files.join(a, "file_name", "left").join(r, "file_name", "left").select(
         "file_name", F.coalesce("accepted", F.lit(0)).alias("accepted"), F.coalesce("rejected", F.lit(0)).alias("rejected"))
 
 
-def parse_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed hourly readings with their location from the stored export lines."""
-    return parse_export_lines(read_table(spark, data_dir, "export_lines"))[0]
+def parse_export_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed hourly readings with their location from the stored export lines.
+
+    The readings are written as ``export_readings``, rejected lines as ``rejected_lines`` and the counts per file as
+    ``export_file_report``, in ``folder`` or below the shared checkpoint folder.
+    """
+    lines = read_table(spark, data_dir, "export_lines")
+    accepted, rejected = parse_export_lines(lines)
+    rejected = written(rejected, "rejected_lines", folder)
+    accepted = written(accepted, "export_readings", folder)
+    written(export_file_report(lines, accepted, rejected), "export_file_report", folder)
+    return accepted

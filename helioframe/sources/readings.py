@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from helioframe.functions.calendar import timestamp_from_parts
-from helioframe.session import scratch_path
+from helioframe.session import scratch_path, written
 from helioframe.sources.tables import read_table
 
 KEY = ("sensor_id", "ts")
@@ -80,6 +80,13 @@ def feed_audit(readings: DataFrame) -> DataFrame:
     return totals.crossJoin(current)
 
 
+def import_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the feed's current readings as ``current_readings`` and its counts as ``feed_audit``; return the former."""
+    feed = read_table(spark, data_dir, "readings")
+    written(feed_audit(feed), "feed_audit", folder)
+    return written(current_readings_from(feed), "current_readings", folder)
+
+
 def write_current_readings(current: DataFrame, path: str) -> None:
     """Write a current-readings table partitioned by day, so upserts rewrite only the days they touch."""
     (current.withColumn("day", F.to_date("ts"))

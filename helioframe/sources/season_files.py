@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from helioframe.session import written
 from helioframe.sources.tables import read_table
 
 # Months each file season may hold.
@@ -67,6 +68,8 @@ def load_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.select("series", "day", "ghi", "season")
 
 
-def season_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows quarantined while loading the season files, with the reason."""
-    return split_season_rows(read_table(spark, data_dir, "daily_ghi"))[1]
+def import_season_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the season files; rejected rows are written as ``rejected_days``, with the reason, next to ``daily_series``."""
+    accepted, rejected = split_season_rows(read_table(spark, data_dir, "daily_ghi"))
+    written(rejected, "rejected_days", folder)
+    return written(accepted, "daily_series", folder)
