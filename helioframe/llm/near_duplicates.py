@@ -1,9 +1,9 @@
 """Group near-duplicate documents: MinHash candidates, sequential Bayesian pruning, exact confirmation.
 
 Documents with the same set of shingles count as one node, so copies never pair up. Nodes that share a band of their
-MinHash signature become candidates. A candidate's signatures are compared batch by batch; it is dropped as soon as
-the posterior chance that the similarity reaches the threshold falls below `miss`. Survivors are compared on their
-full shingle sets.
+MinHash signature become candidates. The first comparison takes one bit of each hash, inside the join that finds the
+candidates. Then their signatures are compared batch by batch. A candidate is dropped as soon as the posterior chance
+that the similarity reaches the threshold falls below `miss`. Survivors are compared on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.llm.components import components
@@ -23,11 +23,15 @@ from helioframe.llm.texts import Powers, mix, slices, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
-BANDS, ROWS = 32, 4  # a pair at the threshold shares no band with a chance of 5e-8
+HASHES = 128
+BANDS, ROWS = 80, 8  # bands overlap; a pair right at the threshold shares none with a chance of about 1e-4, at 85 % of 1e-6
 BATCH = 16
 HEAD_ROUNDS = 3
+DRAWS = 8  # bands that share a draw mostly agree on the head, so a node of a large group meets few heads, not one a band
+PAIRS_PER_BATCH = 256  # pairs of full shingle sets that a task holds at once
 MISS = 1e-6
-_FACTORS = np.random.default_rng(7).integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_FACTORS = np.random.default_rng(7).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_PICKS = np.concatenate([np.random.default_rng(k).permutation(HASHES) for k in range(BANDS * ROWS // HASHES)]).reshape(BANDS, ROWS)
 _STEPS = np.random.default_rng(8).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -55,44 +59,63 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def sketch(least: np.ndarray) -> np.ndarray:
+    """One bit of each hash of a signature, packed into two numbers."""
+    return np.packbits((least * np.uint32(0x9E3779B1) >> np.uint32(31)).astype(np.uint8)).view(np.int64)
+
+
 def _signed(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     power = Powers()
     for batch in batches:
-        sizes, one, two, signatures = [], [], [], []
+        sizes, one, two, signatures, bits = [], [], [], [], []
         for found in shingle_sets(batch.column("text"), n, power):
             sizes.append(len(found))
             one.append(found.sum(dtype=np.uint64))
             two.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-            signatures.append(signature(found).tobytes() if len(found) else None)
+            least = signature(found)
+            signatures.append(least.tobytes() if len(found) else None)
+            bits.append(sketch(least))
+        bits = np.array(bits, np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)),
-             pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "set_1", "set_2", "signature"],
+             pa.array(np.array(two, np.uint64).view(np.int64)), pa.array(signatures, pa.binary()),
+             pa.array(bits[:, 0]), pa.array(bits[:, 1])],
+            ["doc_id", "n_shingles", "set_1", "set_2", "signature", "bits_1", "bits_2"],
         )
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch.column("node").to_numpy()
-        rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(len(nodes), BANDS, ROWS)
-        keys = mix((rows.astype(np.uint64) * _STEPS[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _STEPS[9])
+        rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(len(nodes), HASHES)
+        keys = np.empty((len(nodes), BANDS), np.uint64)
+        for k, picked in enumerate(_PICKS):
+            keys[:, k] = mix((rows[:, picked].astype(np.uint64) * _STEPS[:ROWS]).sum(axis=1, dtype=np.uint64) + np.uint64(k) * _STEPS[9])
         yield pa.RecordBatch.from_arrays([pa.array(np.repeat(nodes, BANDS)), pa.array(keys.reshape(-1).view(np.int64))], ["node", "band"])
 
 
+def fewest_equal(n: int, rate: float, miss: float) -> int:
+    """The fewest equal ones among `n` that keep a chance above `miss` that the true rate of equal ones is at least `rate`.
+
+    With a uniform prior, the posterior after m matches in n is Beta(m + 1, n - m + 1). Its upper tail at the rate equals
+    the chance of at most m successes in n + 1 trials with that success rate.
+    """
+    tail, m = 0.0, 0
+    while (tail := tail + comb(n + 1, m) * rate**m * (1 - rate) ** (n + 1 - m)) < miss:
+        m += 1
+    return m
+
+
 @cache
 def fewest_matches(similarity: int = SIMILARITY, miss: float = MISS) -> tuple[int, ...]:
-    """After each batch: the fewest equal hashes that keep a chance above `miss` of reaching the similarity.
+    """After each batch: the fewest equal hashes that keep a chance above `miss` of reaching the similarity."""
+    return tuple(fewest_equal(n, similarity / 100, miss) for n in range(BATCH, HASHES + 1, BATCH))
 
-    With a uniform prior, the posterior after m matches in n is Beta(m + 1, n - m + 1). Its upper tail at t equals the
-    chance of at most m successes in n + 1 trials with success rate t.
-    """
-    t, bounds = similarity / 100, []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
-        tail, m = 0.0, 0
-        while (tail := tail + comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m)) < miss:
-            m += 1
-        bounds.append(m)
-    return tuple(bounds)
+
+def _alike(other_1: str, other_2: str, similarity: int) -> Column:
+    """Whether enough bits of two sketches agree. Bits of different hashes agree half of the time."""
+    differ = F.bit_count(F.col("bits_1").bitwiseXOR(F.col(other_1))) + F.bit_count(F.col("bits_2").bitwiseXOR(F.col(other_2)))
+    return differ <= HASHES - fewest_equal(HASHES, (1 + similarity / 100) / 2, MISS)
 
 
 def _likely(batches: Iterator[pa.RecordBatch], bounds: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +162,8 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, simil
     sets = texts.join(small_side(needed), texts["doc_id"] == needed["node"], "left_semi")
     sets = stored(sets.mapInArrow(lambda rows: _sets(rows, n), "node long, shingles binary"))
     full = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return stored(full.mapInArrow(lambda rows: _confirmed(rows, similarity), "a long, b long"))
+    checked = full.mapInArrow(lambda rows: _confirmed(rows, similarity), "a long, b long")
+    return stored(checked, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(PAIRS_PER_BATCH)})
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -155,13 +179,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     signed = stored(texts.mapInArrow(
-        lambda rows: _signed(rows, shingle_words), "doc_id long, n_shingles long, set_1 long, set_2 long, signature binary"
+        lambda rows: _signed(rows, shingle_words), "doc_id long, n_shingles long, set_1 long, set_2 long, signature binary, bits_1 long, bits_2 long"
     ))
     full = signed.where("n_shingles > 0")
     members = full.groupBy("set_1", "set_2").agg(F.min("doc_id").alias("node"))
     nodes = stored(
         full.where("doc_id is not null").join(members.hint("shuffle_hash"), ["set_1", "set_2"]).where("doc_id = node")
-        .dropDuplicates(["node"]).select("node", "signature")
+        .dropDuplicates(["node"]).select("node", "signature", "bits_1", "bits_2")
     )
     bands = nodes.mapInArrow(_banded, "node long, band long")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
@@ -169,19 +193,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     links = stored(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0))
     groups = components(links)
     for salt in range(HEAD_ROUNDS + 1):
-        placed = bands.join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
+        named = nodes.join(groups, "node", "left").select("node", "bits_1", "bits_2", F.coalesce("component", "node").alias("group"))
+        placed = bands.join(named, "node")
         mixed = placed.groupBy("band").agg(
             F.min("group").alias("low"), F.max("group").alias("high"),
-            F.min(F.struct(F.xxhash64(F.lit(salt), "band", "node").alias("draw"), "node", "group")).alias("head"),
+            F.min(F.struct(F.xxhash64(F.lit(salt), F.pmod("band", F.lit(DRAWS)), "node").alias("draw"), "node", "group", "bits_1", "bits_2")).alias("head"),
         ).where("low != high")
         placed = stored(placed.join(mixed.select("band", "head"), "band"))
         if not placed.limit(1).count():
             break
         if salt < HEAD_ROUNDS:
-            pairs = placed.where("group != head.group").select(F.col("node").alias("a"), F.col("head.node").alias("b"))
+            pairs = placed.where("group != head.group").where(_alike("head.bits_1", "head.bits_2", similarity)).select(F.col("node").alias("a"), F.col("head.node").alias("b"))
         else:
-            other = placed.select("band", F.col("node").alias("b"), F.col("group").alias("other"))
-            pairs = placed.join(other, "band").where("group < other").select(F.col("node").alias("a"), "b")
+            other = placed.select("band", F.col("node").alias("b"), F.col("group").alias("other"), F.col("bits_1").alias("other_1"), F.col("bits_2").alias("other_2"))
+            near = placed.join(other, "band").where("group < other").where(_alike("other_1", "other_2", similarity))
+            pairs = near.select(F.col("node").alias("a"), "b")
         more = _confirm(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), nodes, texts, shingle_words, similarity)
         links = links.unionByName(more)
         groups = components(links)

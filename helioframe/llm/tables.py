@@ -26,19 +26,23 @@ def shared_folder(spark: SparkSession) -> str:
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
     """The rows written to the shared folder and read back: computed once, and safe when an executor is lost.
 
     Once the rows are written, nothing needs the shuffle files behind them, so Spark is told to delete those.
+    Other `settings` of the session hold while the rows are written.
     """
     spark = df.sparkSession
     path = shared_folder(spark)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
+    wanted = {_CLEANUP: "true"} | (settings or {})
+    before = {name: spark.conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
