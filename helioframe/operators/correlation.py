@@ -1,21 +1,23 @@
 """Pearson and Spearman correlation per group, correlation-matrix views and least-squares lines.
 
-The matrix is one wide aggregation: for each unordered pair, the sample covariance and standard deviations over
-pairwise-complete rows (Spark updates these moments stably) and a pair count. The long ordered-pair table is then a
-``stack`` of that one row per group, so every data row is read once and nothing is exploded per pair.
+The matrix needs moments of every pair of columns over the rows that have both. Each group of rows is cut into parts.
+One matrix product per part gives the moments of all pairs at once, and the few parts of a group are then merged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from helioframe.functions.calendar import season_of_month
 from helioframe.functions.stats import nan_to_null, t_test_p_value
 
+PARTS = 8  # parts of a group's rows, so that a group with a large share of all rows takes several tasks
+
 
 def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
     """(r, n) over pairwise-complete rows; r null with fewer than two pairs or a constant side."""
@@ -31,32 +33,75 @@ def _pearson(x: Column, y: Column) -> tuple[Column, Column]:
     return r, n
 
 
-def _pair_stats(df: DataFrame, columns: Sequence[str], keys: list[str]) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """One row per key with ``_{i}_r`` and ``_{i}_n`` for every unordered pair i (one wide aggregation)."""
-    vals = df.select(*keys, *[nan_to_null(c).alias(c) for c in columns])
-    pairs = list(combinations(columns, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        r, n = _pearson(F.col(a), F.col(b))
-        aggs += [r.alias(f"_{i}_r"), n.alias(f"_{i}_n")]
-    return vals.groupBy(*keys).agg(*aggs), pairs
+def pair_moments(x: np.ndarray) -> np.ndarray:
+    """Six matrices over the columns of ``x``; entry (a, b) covers the rows that have both a and b.
+
+    They hold the number of rows, then mean, squared deviations, minimum and maximum of a, then the co-moment of a and b.
+    """
+    held = ~np.isnan(x)
+    weight = held.astype(float)
+    n = weight.T @ weight
+    centre = np.where(held, x, 0).sum(axis=0) / np.maximum(weight.sum(axis=0), 1)
+    near = np.where(held, x - centre, 0)
+    total = near.T @ weight
+    mean = total / np.maximum(n, 1)
+    low, high = np.full(n.shape, np.inf), np.full(n.shape, -np.inf)
+    for b in range(x.shape[1]):
+        rows, there = x[held[:, b]], held[held[:, b]]
+        low[:, b] = np.where(there, rows, np.inf).min(axis=0, initial=np.inf)
+        high[:, b] = np.where(there, rows, -np.inf).max(axis=0, initial=-np.inf)
+    return np.stack([n, centre[:, None] + mean, (near**2).T @ weight - total * mean, low, high, near.T @ near - total * mean.T])
+
+
+def merged_correlations(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """r (NaN where undefined) and the number of rows for each pair of columns, from the moments of all parts."""
+    n, mean, square, low, high, product = parts.swapaxes(0, 1)
+    rows = n.sum(axis=0)
+    away = mean - (n * mean).sum(axis=0) / np.maximum(rows, 1)
+    square = (square + n * away**2).sum(axis=0)
+    product = (product + n * away * away.swapaxes(1, 2)).sum(axis=0)
+    varies = low.min(axis=0) < high.max(axis=0)
+    spread = np.sqrt(np.maximum(square, 0)) * np.sqrt(np.maximum(square.T, 0))
+    defined = (rows >= 2) & varies & varies.T & (spread > 0)
+    return np.where(defined, np.clip(product / np.where(defined, spread, 1), -1, 1), np.nan), rows
+
+
+def _correlations(df: DataFrame, columns: Sequence[str], keys: Sequence[str], both_orders: bool) -> DataFrame:
+    """One row per key and pair of columns with r and n."""
+    keys, columns = list(keys), list(columns)
+    width = len(columns)
+    left, right = np.triu_indices(width, 1)
+    if both_orders:
+        left, right = np.r_[left, right], np.r_[right, left]
+    names = np.array(columns, dtype=object)
+
+    def measured(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        found = pair_moments(rows[columns].to_numpy(float)).reshape(-1)
+        return pd.DataFrame([[*key[:-1], found]], columns=[*keys, "_moments"])
+
+    def merged(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        r, n = merged_correlations(np.stack(rows["_moments"].to_list()).reshape(-1, 6, width, width))
+        r = np.where(left < right, r[left, right], r[right, left])
+        out = pd.DataFrame({"col_a": names[left], "col_b": names[right], "r": r, "n": n[left, right].astype(np.int64)})
+        for place, name in enumerate(keys):
+            out.insert(place, name, [key[place]] * len(out))
+        return out
+
+    values = df.select(*keys, *[nan_to_null(c).cast("double").alias(c) for c in columns])
+    kinds = ", ".join(f"`{k}` {values.schema[k].dataType.simpleString()}" for k in keys)
+    part = F.pmod(F.xxhash64(*columns), F.lit(PARTS)).alias("_part")
+    moments = values.groupBy(*keys, part).applyInPandas(measured, f"{kinds}, _moments array<double>")
+    return moments.groupBy(*keys).applyInPandas(merged, f"{kinds}, col_a string, col_b string, r double, n long")
 
 
 def pair_correlations(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
     """Unordered pairs (col_a before col_b in ``columns`` order) with r and n, one row per key and pair."""
-    keys = list(keys)
-    g, pairs = _pair_stats(df, columns, keys)
-    parts = ", ".join(f"'{a}', '{b}', `_{i}_r`, `_{i}_n`" for i, (a, b) in enumerate(pairs))
-    return g.select(*keys, F.expr(f"stack({len(pairs)}, {parts}) AS (col_a, col_b, r, n)"))
+    return _correlations(df, columns, keys, both_orders=False)
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("sensor_id",)) -> DataFrame:
-    """Every ordered pair a ≠ b with r and n; r(a, b) and r(b, a) come from the same aggregated row."""
-    keys = list(keys)
-    g, pairs = _pair_stats(df, columns, keys)
-    parts = ", ".join(f"'{a}', '{b}', `_{i}_r`, `_{i}_n`, '{b}', '{a}', `_{i}_r`, `_{i}_n`"
-                      for i, (a, b) in enumerate(pairs))
-    return g.select(*keys, F.expr(f"stack({2 * len(pairs)}, {parts}) AS (col_a, col_b, r, n)"))
+    """Every ordered pair a ≠ b with r and n; r(a, b) and r(b, a) are the same number."""
+    return _correlations(df, columns, keys, both_orders=True)
 
 
 def corr_pairs(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("sensor_id",), redundant: float = 0.95,
