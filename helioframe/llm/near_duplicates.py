@@ -190,8 +190,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     bands = nodes.mapInArrow(_banded, "node long, band long")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     bands = stored(bands.join(shared, "band"))
-    links = stored(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0))
-    groups = components(links)
+    groups = nodes.select("node", F.col("node").alias("component")).limit(0)
     for salt in range(HEAD_ROUNDS + 1):
         named = nodes.join(groups, "node", "left").select("node", "bits_1", "bits_2", F.coalesce("component", "node").alias("group"))
         placed = bands.join(named, "node")
@@ -209,8 +208,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
             near = placed.join(other, "band").where("group < other").where(_alike("other_1", "other_2", similarity))
             pairs = near.select(F.col("node").alias("a"), "b")
         more = _confirm(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), nodes, texts, shingle_words, similarity)
-        links = links.unionByName(more)
-        groups = components(links)
+        groups = components(groups.toDF("a", "b").unionByName(more))
     named = members.join(groups, "node", "left").select("set_1", "set_2", F.coalesce("component", "node").alias("group"))
     out = signed.join(named, ["set_1", "set_2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("group")).otherwise(F.col("doc_id"))
