@@ -1,9 +1,10 @@
 """Score documents with a gated recurrent language model.
 
-The model predicts a word in two steps: its class, from a recurrent state, and the word within its class, from counts.
-The most frequent words are classes of their own. All other words fall into groups by their spelling, which come from
-a clustering of documents. Counts cover every training document. The recurrent network learns from `SAMPLE` training
-documents by truncated backpropagation; when it scores a text, its state runs on from window to window up to the end.
+The model predicts a word in two steps, both from a recurrent state: its class, and the word within its class. The
+`WORDS` most frequent words have weights of their own and are read as such. All rarer words are read and predicted as one
+of a few groups by their spelling, which come from a clustering of documents; within a group, counts weigh the words.
+Counts cover every training document. The recurrent network learns from `SAMPLE` training documents by truncated
+backpropagation; when it scores a text, its state runs on from window to window up to the end.
 """
 
 from __future__ import annotations
@@ -21,30 +22,36 @@ from helioframe.llm.tables import read_table, stored, text_key
 from helioframe.llm.texts import Powers, slices, words
 
 SAMPLE = 1_500  # documents that the recurrent network learns from
-OWN_CLASS = 40  # most frequent words with a class each
+WORDS = 4_096  # most frequent words, which have weights of their own
+CLASS_WORDS = 64  # words of a class at most
 GROUPS = 8
 HEAD = 1 << 17  # words whose counts go to every task; the counts of all others are joined
 HIDDEN = 24
-STREAMS, WINDOW, EPOCHS, RATE = 32, 20, 3, 0.01
+WINDOW, EPOCHS, RATE = 20, 3, 0.01
+STREAMS = 256  # texts that are read side by side at most
+STATES = 1 << 15  # states that are scored together
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
 
 
 @dataclass
-class Classes:
-    """Classes of words: own classes first, then groups, then the end of a text; `start` only goes in."""
+class Vocabulary:
+    """Numbers of words: words with weights first, class by class, then the groups of all others, then the end of a text."""
 
-    own: np.ndarray  # sorted hashes
+    hashes: np.ndarray  # sorted hashes of the words with weights
+    numbers: np.ndarray  # their numbers
+    edges: np.ndarray  # first number of each class, and the number of words with weights
     spelling: np.ndarray  # log chance of each pair of bytes in each group
 
     @property
     def end(self) -> int:
-        return len(self.own) + self.spelling.shape[1]
+        return len(self.hashes) + self.spelling.shape[1]
 
     def of(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.own, hashes)
-        known = self.own[np.minimum(at, len(self.own) - 1)] == hashes if len(self.own) else np.zeros(len(hashes), bool)
-        return np.where(known, at, groups + len(self.own))
+        if not len(self.hashes):
+            return groups
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], groups + len(self.hashes))
 
 
 def byte_pairs(data: np.ndarray) -> np.ndarray:
@@ -72,78 +79,123 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class GatedNetwork:
-    """A gated recurrent network from classes to the chances of the next class."""
+    """A gated recurrent network from words to the chances of the next word's class and of the word within its class.
 
-    def __init__(self, classes: int, hidden: int = HIDDEN) -> None:
-        draw = np.random.default_rng(5)
-        scale = 1 / np.sqrt(hidden)
-        shapes = {"into": (classes + 1, 3 * hidden), "back": (hidden, 3 * hidden), "out": (hidden, classes), "bias": (classes,)}
-        self.weights = {k: (draw.normal(0, scale, s) if k != "bias" else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
-        self.hidden, self.start = hidden, classes
+    `counts` holds how often each number of a vocabulary occurs; the untrained network predicts words by these alone.
+    """
 
-    def step(self, state: np.ndarray, given: np.ndarray) -> tuple[np.ndarray, tuple]:
-        h, x = self.hidden, self.weights["into"][given]
+    def __init__(self, edges: np.ndarray, counts: np.ndarray, hidden: int = HIDDEN) -> None:
+        words, classes = int(edges[-1]), len(edges) - 1
+        self.edges, self.start, self.hidden = edges, len(counts), hidden
+        self.classes = np.r_[np.repeat(np.arange(classes), np.diff(edges)), np.arange(classes, classes + len(counts) - words)].astype(np.uint16)
+        sums = np.bincount(self.classes, counts)
+        draw, scale = np.random.default_rng(5), 1 / np.sqrt(hidden)
+        weights = {
+            "embed": draw.normal(0, 1, (len(counts) + 1, hidden)), "into": draw.normal(0, scale, (hidden, 3 * hidden)),
+            "back": draw.normal(0, scale, (hidden, 3 * hidden)), "out": np.zeros((hidden, len(sums))), "bias": np.log(sums / sums.sum()),
+            "word_out": np.zeros((words, hidden)), "word_bias": np.log(counts / sums[self.classes])[:words],
+        }
+        self.weights = {k: v.astype(np.float32) for k, v in weights.items()}
+        self.mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        self.steps = 0
+
+    def step(self, state: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, tuple]:
+        h = self.hidden
         past = state @ self.weights["back"]
-        gates = _sigmoid(x[:, : 2 * h] + past[:, : 2 * h])
+        gates = _sigmoid(drive[:, : 2 * h] + past[:, : 2 * h])
         keep, use = gates[:, :h], gates[:, h:]
-        new = np.tanh(x[:, 2 * h :] + use * past[:, 2 * h :])
-        return new + keep * (state - new), (state, given, keep, use, new, past[:, 2 * h :])
-
-    def log_chances(self, state: np.ndarray) -> np.ndarray:
-        raw = state @ self.weights["out"] + self.weights["bias"]
-        raw -= raw.max(axis=1, keepdims=True)
-        return raw - np.log(np.exp(raw).sum(axis=1, keepdims=True))
+        new = np.tanh(drive[:, 2 * h :] + use * past[:, 2 * h :])
+        return new + keep * (state - new), (state, keep, use, new, past[:, 2 * h :])
+
+    def log_chances(self, states: np.ndarray, wanted: np.ndarray, grad: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Log chance of each wanted word after its state. With `grad`, the slopes of the mean loss are added there, and
+        those of the states are returned."""
+        w, of = self.weights, self.classes[wanted]
+        behind = np.zeros_like(states)
+
+        def chosen(states: np.ndarray, out: np.ndarray, bias: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Log chance of the outcome `at` of a softmax, and the slopes of the loss at its inputs."""
+            raw = states @ out + bias
+            raw -= raw.max(axis=1, keepdims=True)
+            rows, power = np.arange(len(at)), np.exp(raw)
+            total = power.sum(axis=1)
+            logs = raw[rows, at] - np.log(total)
+            if grad is not None:
+                power /= total[:, None]
+                power[rows, at] -= 1
+                power /= len(wanted)
+            return logs, power
+
+        found, error = chosen(states, w["out"], w["bias"], of)
+        if grad is not None:
+            grad["out"] += states.T @ error
+            grad["bias"] += error.sum(axis=0)
+            behind += error @ w["out"].T
+        order = np.argsort(of, kind="stable")
+        bounds = np.searchsorted(of[order], np.arange(len(self.edges)))
+        for c in np.flatnonzero(np.diff(bounds)):
+            rows, part = order[bounds[c] : bounds[c + 1]], slice(self.edges[c], self.edges[c + 1])
+            here = states[rows]
+            logs, error = chosen(here, w["word_out"][part].T, w["word_bias"][part], wanted[rows] - self.edges[c])
+            found[rows] += logs
+            if grad is not None:
+                grad["word_out"][part] += error.T @ here
+                grad["word_bias"][part] += error.sum(axis=0)
+                behind[rows] += error @ w["word_out"][part]
+        return found, behind
 
     def slopes(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
         """Gradients over one window (steps by streams), the state after it, and the mean loss."""
-        h, w = self.hidden, self.weights
-        trail, loss = [], 0.0
-        for inputs, targets in zip(given, wanted, strict=True):
-            state, held = self.step(np.where((inputs == self.start)[:, None], np.float32(0), state), inputs)
-            logs = self.log_chances(state)
-            loss -= float(logs[np.arange(len(targets)), targets].mean())
-            trail.append((state, held, logs, targets))
+        w, h = self.weights, self.hidden
+        inputs = w["embed"][given]
+        drive, runs_on = inputs @ w["into"], (given != self.start)[:, :, None]
+        states, trail = np.empty_like(inputs), []
+        for t in range(len(given)):
+            state, held = self.step(state * runs_on[t], drive[t])
+            states[t] = state
+            trail.append(held)
         grad = {k: np.zeros_like(v) for k, v in w.items()}
-        behind = np.zeros_like(state)
-        for after, (before, inputs, keep, use, new, past), logs, targets in reversed(trail):
-            error = np.exp(logs)
-            error[np.arange(len(targets)), targets] -= 1
-            error /= error.size / error.shape[1] * len(trail)
-            grad["out"] += after.T @ error
-            grad["bias"] += error.sum(axis=0)
-            up = behind + error @ w["out"].T
+        logs, up_all = self.log_chances(states.reshape(-1, h), wanted.reshape(-1), grad)
+        up_all = up_all.reshape(states.shape)
+        behind, d_drive = np.zeros_like(state), np.empty_like(drive)
+        for t in range(len(given) - 1, -1, -1):
+            before, keep, use, new, past = trail[t]
+            up = behind + up_all[t]
             d_keep = up * (before - new) * keep * (1 - keep)
             d_new = up * (1 - keep) * (1 - new * new)
-            d_use = d_new * past * use * (1 - use)
-            d_past = np.concatenate([d_keep, d_use, d_new * use], axis=1)
-            np.add.at(grad["into"], inputs, np.concatenate([d_keep, d_use, d_new], axis=1))
+            d_drive[t] = np.concatenate([d_keep, d_new * past * use * (1 - use), d_new], axis=1)
+            d_past = d_drive[t].copy()
+            d_past[:, 2 * h :] *= use
             grad["back"] += before.T @ d_past
-            behind = (up * keep + d_past @ w["back"].T) * (inputs != self.start)[:, None]
-        return grad, state, loss / len(trail)
-
-    def learn(self, tokens: np.ndarray) -> list[float]:
-        """Fit to texts laid end to end, each with its end token; returns the mean loss of each epoch."""
+            behind = (up * keep + d_past @ w["back"].T) * runs_on[t]
+        flat = d_drive.reshape(-1, 3 * h)
+        grad["into"] += inputs.reshape(-1, h).T @ flat
+        order = np.argsort(given.reshape(-1), kind="stable")
+        seen, first = np.unique(given.reshape(-1)[order], return_index=True)
+        grad["embed"][seen] = np.add.reduceat((flat @ w["into"].T)[order], first, axis=0)
+        return grad, state, -float(logs.mean())
+
+    def learn(self, tokens: np.ndarray, streams: int = STREAMS, rate: float = RATE) -> float:
+        """One pass over texts laid end to end, each with its end token; returns the mean loss."""
+        if not len(tokens):
+            return 0.0
         given = np.r_[self.start, np.where(tokens[:-1] == self.start - 1, self.start, tokens[:-1])]
-        length = len(tokens) // STREAMS
-        if not length:
-            return []
-        given, wanted = (x[: length * STREAMS].reshape(STREAMS, length).T for x in (given, tokens))
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        losses, n = [], 0
-        for epoch in range(EPOCHS):
-            state, total = np.zeros((STREAMS, self.hidden), np.float32), []
-            for at in range(0, length, WINDOW):
-                grad, state, loss = self.slopes(state, given[at : at + WINDOW], wanted[at : at + WINDOW])
-                total.append(loss)
-                n += 1
-                for k, g in grad.items():
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.001 * (g * g - square[k])
-                    rate = RATE / (1 + epoch) * np.sqrt(1 - 0.999**n) / (1 - 0.9**n)
-                    self.weights[k] -= (rate * mean[k] / (np.sqrt(square[k]) + 1e-8)).astype(np.float32)
-            losses.append(float(np.mean(total)))
-        return losses
+        streams = max(1, min(streams, len(tokens) // WINDOW))
+        length = -(-len(tokens) // streams)
+        place = np.linspace(0, len(tokens) - length, streams).astype(np.int64) + np.arange(length)[:, None]
+        state, losses = np.zeros((streams, self.hidden), np.float32), []
+        for at in range(0, length, WINDOW):
+            here = place[at : at + WINDOW]
+            grad, state, loss = self.slopes(state, given[here], tokens[here])
+            losses.append(loss)
+            self.steps += 1
+            now = rate * np.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
+            for k, g in grad.items():
+                self.mean[k] += np.float32(0.1) * (g - self.mean[k])
+                self.square[k] += np.float32(0.001) * (g * g - self.square[k])
+                self.weights[k] -= np.float32(now) * self.mean[k] / (np.sqrt(self.square[k]) + np.float32(1e-8))
+        return float(np.mean(losses))
 
     def score(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Natural log chance of each text's tokens. Texts run side by side, longest first, and drop out as they end."""
@@ -152,12 +204,21 @@ class GatedNetwork:
         first, size = bounds[:-1][order], size[order]
         total = np.zeros(len(order))
         state = np.zeros((len(order), self.hidden), np.float32)
+        drives = self.weights["embed"] @ self.weights["into"]
         given = np.full(len(order), self.start)
         active = np.searchsorted(-size, -np.arange(1, size[0] + 1), "right") if len(size) else []
+        states, wanted, held = [], [], 0
         for t, n in enumerate(active):
-            state, _ = self.step(state[:n], given[:n])
+            state, _ = self.step(state[:n], drives[given[:n]])
             given = tokens[first[:n] + t]
-            total[:n] += self.log_chances(state)[np.arange(n), given]
+            states.append(state)
+            wanted.append(given)
+            held += n
+            if held >= STATES or t == len(active) - 1:
+                text = np.concatenate([np.arange(len(x)) for x in wanted])
+                logs, _ = self.log_chances(np.concatenate(states), np.concatenate(wanted))
+                total += np.bincount(text, logs, len(total))
+                states, wanted, held = [], [], 0
         out = np.empty(len(order))
         out[order] = total
         return out
@@ -194,22 +255,22 @@ def spelling_groups_of_words(data: np.ndarray, start: np.ndarray, spelling: np.n
 
 @dataclass
 class Model:
-    classes: Classes
+    vocabulary: Vocabulary
     network: GatedNetwork
     head: np.ndarray  # sorted hashes of the most frequent words
     head_counts: np.ndarray
-    log_sizes: np.ndarray  # log10 of each class's smoothed size
+    log_sizes: np.ndarray  # log10 of how often each number of the vocabulary occurs, smoothed
     train_tokens: int
     distinct: int
     texts: int
 
 
-def _encoded(column: pa.Array, classes: Classes, power: Powers) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Word hashes, class tokens with the end of each text, and the bounds of the words."""
+def _encoded(column: pa.Array, vocabulary: Vocabulary, power: Powers) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes, their numbers with the end of each text, and the bounds of the words."""
     for _, data, offsets in slices(column, 1 << 21):
         hashes, start, _, bounds = words(data, offsets, power)
-        found = classes.of(hashes, spelling_groups_of_words(data, start, classes.spelling))
-        yield hashes, np.insert(found, bounds[1:], classes.end), bounds
+        found = vocabulary.of(hashes, spelling_groups_of_words(data, start, vocabulary.spelling))
+        yield hashes, np.insert(found, bounds[1:], vocabulary.end), bounds
 
 
 def _scored(batches: Iterator[pa.RecordBatch], shared: object) -> Iterator[pa.RecordBatch]:
@@ -217,7 +278,7 @@ def _scored(batches: Iterator[pa.RecordBatch], shared: object) -> Iterator[pa.Re
     end_value = np.log10(model.texts + 1)
     for batch in batches:
         out = [[] for _ in range(5)]
-        for hashes, tokens, bounds in _encoded(batch.column("text"), model.classes, power):
+        for hashes, tokens, bounds in _encoded(batch.column("text"), model.vocabulary, power):
             at = np.minimum(np.searchsorted(model.head, hashes), max(len(model.head) - 1, 0))
             known = model.head[at] == hashes if len(model.head) else np.zeros(len(hashes), bool)
             counts = np.where(known, model.head_counts[at], 0) if len(model.head) else np.zeros(len(hashes))
@@ -276,6 +337,12 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.limit(0) if least is None else counts.where(step >= least)
 
 
+def class_edges(groups: np.ndarray) -> np.ndarray:
+    """Where classes of at most `CLASS_WORDS` words begin, none of which spans two of the sorted groups; then the end."""
+    first = np.flatnonzero(np.r_[True, np.diff(groups) != 0][: len(groups)])
+    return np.array([*(k for a, b in zip(first, [*first[1:], len(groups)], strict=True) for k in range(a, b, CLASS_WORDS)), len(groups)], np.int64)
+
+
 def train_model(training: DataFrame) -> tuple[Model, DataFrame]:
     """The model, and the counts of all training words."""
     context = training.sparkSession.sparkContext
@@ -288,23 +355,23 @@ def train_model(training: DataFrame) -> tuple[Model, DataFrame]:
     counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n"), F.min("group").alias("group")))
     head = frequent_words(counts, HEAD).toPandas().sort_values(["n", "word"], ascending=[False, True])
     texts = training.count()
-    own = np.sort(head["word"].to_numpy()[:OWN_CLASS].view(np.uint64))
-    classes = Classes(own, spelling)
-    network = GatedNetwork(classes.end + 1)
-    sampled = _encoded(pa.array(sample, pa.binary()), classes, Powers())
-    network.learn(np.concatenate([np.empty(0, np.int64), *(tokens for _, tokens, _ in sampled)]))
-    sizes = np.ones(classes.end + 1)
-    for row in counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        sizes[len(own) + row["group"]] += row["n"] + row["v"]
-    top = head.iloc[:OWN_CLASS]
+    top = head.iloc[:WORDS].sort_values("group", kind="stable")
+    edges = class_edges(top["group"].to_numpy())
     order = np.argsort(top["word"].to_numpy().view(np.uint64))
-    sizes[: len(own)] = top["n"].to_numpy()[order] + 1
-    np.subtract.at(sizes, len(own) + top["group"].to_numpy(), top["n"].to_numpy() + 1)
-    sizes[classes.end] = texts + 1
+    vocabulary = Vocabulary(top["word"].to_numpy().view(np.uint64)[order], order, edges, spelling)
+    sizes = np.r_[top["n"].to_numpy() + 1.0, np.ones(GROUPS), texts + 1]
+    for row in counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
+        sizes[len(top) + row["group"]] += row["n"] + row["v"]
+    np.subtract.at(sizes, len(top) + top["group"].to_numpy(), top["n"].to_numpy() + 1)
+    network = GatedNetwork(edges, sizes)
+    sampled = _encoded(pa.array(sample, pa.binary()), vocabulary, Powers())
+    tokens = np.concatenate([np.empty(0, np.int64), *(tokens for _, tokens, _ in sampled)])
+    for epoch in range(EPOCHS):
+        network.learn(tokens, 32, RATE / (1 + epoch))
     order = np.argsort(head["word"].to_numpy().view(np.uint64))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = Model(
-        classes, network, head["word"].to_numpy().view(np.uint64)[order], head["n"].to_numpy()[order], np.log10(sizes), total[0] + texts, total[1] + (texts > 0), texts
+        vocabulary, network, head["word"].to_numpy().view(np.uint64)[order], head["n"].to_numpy()[order], np.log10(sizes), total[0] + texts, total[1] + (texts > 0), texts
     )
     return model, counts
 

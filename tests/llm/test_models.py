@@ -74,10 +74,11 @@ def test_toxic_texts_are_told_apart(spark, texts):
 
 
 def test_network_gradients_match_differences():
-    network = GatedNetwork(5, hidden=4)
-    network.weights = {k: v.astype(np.float64) for k, v in network.weights.items()}
+    network = GatedNetwork(np.array([0, 2, 5]), np.ones(7), hidden=4)
     draw = np.random.default_rng(0)
-    given, wanted = draw.integers(0, 6, (6, 3)), draw.integers(0, 5, (6, 3))
+    network.weights = {k: draw.normal(size=v.shape) for k, v in network.weights.items()}
+    given, wanted = draw.integers(0, 8, (6, 3)), draw.integers(0, 7, (6, 3))
+    given[2, 1], wanted[3, 1] = 0, 0
     state = draw.normal(size=(3, 4))
     grad, _, _ = network.slopes(state, given, wanted)
     for name, weights in network.weights.items():
@@ -113,6 +114,22 @@ def test_scores_of_texts(spark, texts, monkeypatch):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_the_order_of_words_counts(spark):
+    draw = random.Random(6)
+    letters = "bcdfghjklmnpqrstvwxyz"
+    # Made-up words; both halves of the pair are spelled with the same pairs of letters, and their halves take turns.
+    pairs = [(f"a{p}a{q}a", f"a{q}a{p}a") for p in letters for q in letters if p < q]
+    rows, moved = [], []
+    for k in range(600):
+        first, second = ([draw.choice(pairs)[half] for _ in range(40)] for half in (0, 1))
+        rows.append((k, " ".join(x for both in zip(first, second, strict=True) for x in both)))
+        moved.append((1000 + k, " ".join(first + second)))
+    documents = spark.createDataFrame(rows + moved[:20], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in score_texts(documents, documents.where("doc_id < 600")).collect()}
+    assert all(np.isclose(found[k]["base_score"], found[1000 + k]["base_score"]) for k in range(20))
+    assert min(found[k]["score"] - found[1000 + k]["score"] for k in range(20)) > 20
+
+
 def test_nearest_vectors_against_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16)) * 3
