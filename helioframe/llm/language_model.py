@@ -3,14 +3,17 @@
 The model predicts a word in two steps, both from a recurrent state: its class, and the word within its class. The
 `WORDS` most frequent words have weights of their own and are read as such. All rarer words are read and predicted as one
 of a few groups by their spelling, which come from a clustering of documents; within a group, counts weigh the words.
-Counts cover every training document. The recurrent network learns from `SAMPLE` training documents by truncated
-backpropagation; when it scores a text, its state runs on from window to window up to the end.
+Counts, groups and the recurrent network all learn from every training document. In each round, tasks run truncated
+backpropagation over their own texts, and the mean of their weights starts the next round. When the network scores a
+text, its state runs on from window to window up to the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +24,16 @@ from helioframe.llm.language import id_fold
 from helioframe.llm.tables import read_table, stored, text_key
 from helioframe.llm.texts import Powers, slices, words
 
-SAMPLE = 1_500  # documents that the recurrent network learns from
+SEEDS = 1_500  # documents whose clusters the spelling groups start from
+SPELLING_ROUNDS = 2  # rounds over all documents that then move the groups
 WORDS = 4_096  # most frequent words, which have weights of their own
 CLASS_WORDS = 64  # words of a class at most
 GROUPS = 8
 HEAD = 1 << 17  # words whose counts go to every task; the counts of all others are joined
 HIDDEN = 24
-WINDOW, EPOCHS, RATE = 20, 3, 0.01
+WINDOW, ROUNDS, RATE = 20, 3, 0.01
+SMALL = 10_000_000  # tokens up to which every round reads all texts; of more, each round reads another part
+TASK_TOKENS = 200_000  # tokens that are worth a task of their own
 STREAMS = 256  # texts that are read side by side at most
 STATES = 1 << 15  # states that are scored together
 _FOLD = np.arange(256)
@@ -74,6 +80,35 @@ def fit_spelling(data: np.ndarray, offsets: np.ndarray, groups: int = GROUPS, ro
     return table
 
 
+def pair_counts(batches: Iterator[pa.RecordBatch], spelling: np.ndarray) -> np.ndarray:
+    """How often each pair of bytes occurs in the texts that fit each group best."""
+    groups = spelling.shape[1]
+    counts = np.zeros(groups << 16)
+    for batch in batches:
+        for _, data, offsets in slices(batch.column("text")):
+            size = np.diff(offsets)
+            filled = np.flatnonzero(size)
+            if len(filled):
+                pairs = byte_pairs(data)
+                member = np.add.reduceat(spelling[pairs], offsets[filled], axis=0).argmax(axis=1)
+                counts += np.bincount(pairs * groups + np.repeat(member, size[filled]), minlength=len(counts))
+    return counts
+
+
+def summed(texts: DataFrame, tasks: int, make: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum of the arrays that `make` returns for the texts of each task; few partial sums reach the driver."""
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([make(batches).astype(np.float64).tobytes()], pa.binary())], ["sums"])
+
+    def added(table: pa.Table) -> pa.Table:
+        return pa.table({"sums": pa.array([sum(np.frombuffer(x.as_buffer()) for x in table["sums"]).tobytes()], pa.binary())})
+
+    parts = texts.select("text").coalesce(tasks).mapInArrow(made, "sums binary").withColumn("part", F.spark_partition_id() % isqrt(tasks))
+    rows = parts.groupBy("part").applyInArrow(lambda table: added(table), "sums binary").collect()
+    return sum((np.frombuffer(row["sums"]) for row in rows), np.zeros(1))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -337,6 +372,35 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.limit(0) if least is None else counts.where(step >= least)
 
 
+def learned(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, network: GatedNetwork, streams: int, rate: float) -> np.ndarray:
+    """The network's weights after the texts, times the number of tokens, and that number."""
+    network = deepcopy(network)  # tasks of one worker share what was broadcast
+    power, tokens = Powers(), 0
+    for batch in batches:
+        for _, found, _ in _encoded(batch.column("text"), vocabulary, power):
+            network.learn(found, streams, rate)
+            tokens += len(found)
+    return np.r_[np.concatenate([w.reshape(-1) for w in network.weights.values()]).astype(np.float64) * tokens, tokens]
+
+
+def train_network(training: DataFrame, vocabulary: Vocabulary, network: GatedNetwork, tokens: int) -> None:
+    """Fit the network to all texts of `training`, which hold so many tokens."""
+    context = training.sparkSession.sparkContext
+    tasks = min(context.defaultParallelism, tokens // TASK_TOKENS + 1)
+    for k in range(ROUNDS):
+        part = training if tokens <= SMALL else training.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == k)
+        shared = context.broadcast((vocabulary, network))
+        streams = int(np.clip(tokens // tasks // 10_000, 16, STREAMS))
+        rate = RATE / (1 + k)
+        total = summed(part, tasks, lambda batches: learned(batches, *shared.value, streams, rate))
+        if not total[-1]:
+            continue
+        mean, at = total[:-1] / total[-1], 0
+        for name, old in network.weights.items():
+            network.weights[name] = mean[at : at + old.size].reshape(old.shape).astype(np.float32)
+            at += old.size
+
+
 def class_edges(groups: np.ndarray) -> np.ndarray:
     """Where classes of at most `CLASS_WORDS` words begin, none of which spans two of the sorted groups; then the end."""
     first = np.flatnonzero(np.r_[True, np.diff(groups) != 0][: len(groups)])
@@ -346,10 +410,17 @@ def class_edges(groups: np.ndarray) -> np.ndarray:
 def train_model(training: DataFrame) -> tuple[Model, DataFrame]:
     """The model, and the counts of all training words."""
     context = training.sparkSession.sparkContext
-    chosen = training.select(F.col("id").alias("chosen")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).distinct()
+    tasks = context.defaultParallelism
+    training = stored(training.select("id", "text").repartition(4 * tasks))  # so that all tasks have texts to learn from
+    chosen = training.select(F.col("id").alias("chosen")).orderBy(F.xxhash64("id"), "id").limit(SEEDS).distinct()
     sample = [bytes(row["text"]) for row in training.join(F.broadcast(chosen), F.col("id") == F.col("chosen")).select("text").collect()]
     data = np.frombuffer(b"".join(sample), np.uint8)
     spelling = fit_spelling(data, np.r_[0, np.cumsum([len(x) for x in sample], dtype=np.int64)].astype(np.int64))
+    for _ in range(SPELLING_ROUNDS):
+        shared = context.broadcast(spelling)
+        pairs = summed(training, tasks, lambda batches: pair_counts(batches, shared.value))
+        pairs = np.broadcast_to(pairs, GROUPS << 16).reshape(-1, GROUPS) + 0.05
+        spelling = np.log(pairs / pairs.sum(axis=0)).astype(np.float32)
     shared = context.broadcast(spelling)
     counts = training.select("text").mapInArrow(lambda rows: _counted(rows, shared), "word long, group int, n long")
     counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n"), F.min("group").alias("group")))
@@ -364,12 +435,9 @@ def train_model(training: DataFrame) -> tuple[Model, DataFrame]:
         sizes[len(top) + row["group"]] += row["n"] + row["v"]
     np.subtract.at(sizes, len(top) + top["group"].to_numpy(), top["n"].to_numpy() + 1)
     network = GatedNetwork(edges, sizes)
-    sampled = _encoded(pa.array(sample, pa.binary()), vocabulary, Powers())
-    tokens = np.concatenate([np.empty(0, np.int64), *(tokens for _, tokens, _ in sampled)])
-    for epoch in range(EPOCHS):
-        network.learn(tokens, 32, RATE / (1 + epoch))
     order = np.argsort(head["word"].to_numpy().view(np.uint64))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    train_network(training, vocabulary, network, total[0] + texts)
     model = Model(
         vocabulary, network, head["word"].to_numpy().view(np.uint64)[order], head["n"].to_numpy()[order], np.log10(sizes), total[0] + texts, total[1] + (texts > 0), texts
     )

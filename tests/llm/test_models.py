@@ -130,6 +130,18 @@ def test_the_order_of_words_counts(spark):
     assert min(found[k]["score"] - found[1000 + k]["score"] for k in range(20)) > 20
 
 
+def test_every_training_text_teaches_the_network(spark):
+    draw = random.Random(7)
+    ids = spark.range(4000).orderBy(F.xxhash64("id"), "id").collect()
+    rare = {r["id"] for r in ids[2000:] if r["id"] % 10 == 0}  # a kind of text that no small sample by hash holds
+    common, other = [[f"{start}{k}" for k in range(30)] for start in ("mo", "zy")]  # made-up words
+    rows = [(k, " ".join(draw.choices(other if k in rare else common, k=20))) for k in range(4000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = score_texts(documents.where("doc_id % 10 = 0"), documents).collect()
+    gains = [r["score"] - r["base_score"] for r in found if r["doc_id"] in rare]
+    assert np.mean(gains) > 10
+
+
 def test_nearest_vectors_against_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 16)) * 3
