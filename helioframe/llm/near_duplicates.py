@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.llm.components import components
-from helioframe.llm.tables import read_table, small_side, stored
+from helioframe.llm.tables import read_table, small_side, stored, text_key
 from helioframe.llm.texts import Powers, mix, slices, words
 
 SHINGLE_WORDS = 5
@@ -216,11 +216,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without near copies of an earlier one, with all their columns; of exact repeats all rows stay."""
-    groups = near_duplicate_groups(documents)
-    dropped = stored(groups.where("not kept and doc_id is not null").select(F.col("doc_id").alias("dropped")).distinct())
-    dropped = small_side(dropped)
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped"], "left_anti")
+    """One row of each group of near copies, with all its columns: the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be missing. Rows without an id come after all
+    others. Texts without words are no copies of each other and stay.
+    """
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", text_key(F.col("text")), "_row")
+    placed = stored(rows.select("_row", place.alias("place")).join(groups, "_row"))
+    first = placed.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    dropped = stored(placed.join(first, "component_id").where("place != first").select("_row"))
+    return rows.join(small_side(dropped), "_row", "left_anti").select(*documents.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

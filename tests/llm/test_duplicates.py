@@ -59,6 +59,13 @@ def test_groups_equal_those_of_all_pairs(documents, n):
         assert {r["doc_id"] for r in kept.collect()} == {k for k in sets if group[k] == k}
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    first, second, third = (" ".join(f"{start}{k}" for k in range(30)) for start in "abc")
+    rows = [(1, first), (2, first), (2, second), (2, second), (None, third), (None, third), (None, first), (3, None), (4, "")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (2, second), (None, third), (3, None), (4, "")], key=str)
+
+
 def test_pruning_bounds_grow_and_stay_below_the_threshold():
     bounds = fewest_matches()
     assert list(bounds) == sorted(bounds)
