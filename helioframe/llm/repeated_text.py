@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from helioframe.llm.tables import read_table, stored, text_key
-from helioframe.llm.texts import Powers, byte_codes, slices
+from helioframe.llm.texts import Powers, byte_codes, mix, slices
 
 LENGTH = 100
 ANCHOR = 16
@@ -95,14 +95,17 @@ def _cut(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBa
             at, anchor, blocks = (runs.field(c).to_numpy() for c in ("at", "anchor", "blocks"))
             text = unpack(batch.column("packed")[row].as_buffer())
             first, more, _ = _unpack(at)
-            pieces = [text[a:b] for a, b in zip(first.tolist(), (first + more + LENGTH).tolist(), strict=True)]
             ids = np.full(len(at), batch.column("id")[row].as_py(), np.int64)
-            block = (ids * 0x9E3779B1 >> 7) % blocks
+            # The place counts too: a text can hold one anchor at every byte, and no block could take all of them.
+            block = (mix(mix(ids.view(np.uint64)) + first.astype(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
             group = ((anchor.view(np.uint64) >> np.uint64(20)) + block.astype(np.uint64) * np.uint64(7919)) % np.uint64(groups)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(group.astype(np.int64)), pa.array(anchor), pa.array(block), pa.array(blocks), pa.array(ids), pa.array(at), pa.array(pieces, pa.binary())],
-                ["group", "anchor", "block", "blocks", "id", "at", "bytes"],
-            )
+            columns = [pa.array(x) for x in (group.astype(np.int64), anchor, block, blocks, ids, at)]
+            for k in range(0, len(at), ROWS_PER_GROUP):
+                part = slice(k, k + ROWS_PER_GROUP)
+                pieces = [text[a:b] for a, b in zip(first[part].tolist(), (first + more + LENGTH)[part].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(x[part] for x in columns), pa.array(pieces, pa.binary())], ["group", "anchor", "block", "blocks", "id", "at", "bytes"]
+                )
 
 
 def equal_windows(symbols: np.ndarray, owner: np.ndarray, rank: np.ndarray, columns: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

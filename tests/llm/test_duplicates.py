@@ -7,12 +7,15 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from helioframe.llm.components import components
 from helioframe.llm.decontamination import drop_contaminated, find_contamination
 from helioframe.llm.near_duplicates import fewest_matches, keep_one_of_each_group, near_duplicate_groups
-from helioframe.llm.repeated_text import remove_repeats, without_repeats
+from helioframe.llm.repeated_text import _cut, remove_repeats, without_repeats
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, word string, id long"
 
@@ -101,6 +104,16 @@ def test_large_groups_are_merged_across_blocks(documents, monkeypatch):
     assert {r["doc_id"]: r["kept_sha256"] for r in remove_repeats(documents).collect()} == whole
 
 
+def test_one_text_full_of_one_anchor_is_split_into_blocks(spark):
+    runs = [{"at": k << 14, "anchor": 5, "blocks": 50} for k in range(5000)]
+    batch = pa.RecordBatch.from_pylist([{"id": 1, "packed": zstandard.compress(b"x" * 5100), "runs": runs}])
+    blocks = np.concatenate([part.column("block").to_numpy() for part in _cut(iter([batch]), 7)])
+    assert len(blocks) == 5000
+    assert np.bincount(blocks).max() < 200
+    found = remove_repeats(spark.createDataFrame([(1, "x" * 5000)], "doc_id long, text string")).first()
+    assert (found["n_removed"], found["n_spans"]) == (4999, 1)
+
+
 def test_cut_texts_keep_their_columns(documents):
     cut = without_repeats(documents)
     assert cut.columns == documents.columns
