@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from math import exp, log1p
 
@@ -40,6 +40,8 @@ CHROME_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|"
     r"pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+_LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S*")  # say what else is on the page, not what the element is
+UNNAMED_TAGS = {"html", "body", "main", "article"}  # hold the article, whatever they are called
 #: Log odds of content: where the block stands counts most, its own shape decides where the page says nothing.
 WEIGHTS = {"bias": -0.6, "in_content": 3.0, "in_chrome": -9.0, "in_list": -0.4, "paragraph": 0.8, "heading": 0.6, "length": 0.35, "links": -3.5, "stops": 0.8}
 ADJACENT, NEAR = 0.15, 0.6
@@ -106,7 +108,8 @@ def page_blocks(page: str) -> list[tuple[str, tuple, float]]:
         if tag not in VOID and not found[3].rstrip().endswith("/"):
             names = " ".join("".join(x) for x in _NAMED.findall(found[3])).lower()
             number += 1
-            path = (*path, (tag, tag in CHROME_TAGS or bool(names and CHROME_NAMES.search(names)), number))
+            named = bool(names) and tag not in UNNAMED_TAGS and bool(CHROME_NAMES.search(_LAYOUT_NAMES.sub(" ", names)))
+            path = (*path, (tag, tag in CHROME_TAGS or named, number))
             links += tag == "a"
         if tag == "br":
             add(" ")
@@ -121,7 +124,24 @@ def page_blocks(page: str) -> list[tuple[str, tuple, float]]:
     for block in blocks:
         if text := block.text():
             out.append((text, block.path, min(1.0, block.linked / sum(map(len, block.parts)))))
-    return out
+    around = wrapping_forms(out)
+    return [(text, tuple((x[0], x[1] and x[2] not in around, x[2]) for x in path), linked) for text, path, linked in out] if around else out
+
+
+def wrapping_forms(blocks: list[tuple[str, tuple, float]]) -> set[int]:
+    """Numbers of the forms around the article: those with an article element inside, or with paragraphs and most of the page's text."""
+    around, told, sizes, total = set(), set(), Counter(), 0
+    for text, path, _ in blocks:
+        forms = [k for k, x in enumerate(path) if x[0] == "form"]
+        if any(x[1] and x[0] != "form" for x in path):
+            continue
+        around.update(path[k][2] for k in forms if any(x[0] in CONTENT_TAGS for x in path[k + 1 :]))
+        total += len(text)
+        outer = [path[k][2] for k in forms if not any(x[0] in CONTENT_TAGS for x in path[:k])]
+        sizes.update(dict.fromkeys(outer, len(text)))
+        if path and path[-1][0] in {"p", "blockquote", "pre"}:
+            told.update(outer)
+    return around | {number for number in told if 2 * sizes[number] > total}
 
 
 def content_odds(text: str, path: tuple, linked: float) -> float:

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from helioframe.llm.html_text import extract_main_text, minimum_cut
+from helioframe.llm.html_text import extract_main_text, main_text, minimum_cut
 from helioframe.llm.mixing import leaf_budgets, mix_sources
 from helioframe.llm.url_filter import RULES, judge_urls, propagate, rule_table
 
@@ -25,6 +25,16 @@ def test_article_text_without_the_rest(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
+@pytest.mark.parametrize("layout", ["has-sidebar", "no-sidebar", "page with-nav", "sidebar"])
+def test_wrappers_do_not_hide_the_article(layout):
+    wanted = "Fish & chips\nFirst paragraph, with a line break.\nSecond one <here>."
+    assert main_text(PAGE.replace("<body>", f'<body class="{layout}">')) == wanted
+    wrapped = PAGE.replace("<body>", '<body><form id="page">').replace("<form>Name <input></form>", "") + "</form>"
+    assert main_text(wrapped) == wanted
+    plain = "<form><div class='no-sidebar'><h1>Title</h1><p>A paragraph of some length that tells the story.</p></div></form>"
+    assert main_text(plain) == "Title\nA paragraph of some length that tells the story."
+
+
 def test_cut_is_the_cheapest_of_all_labellings():
     content, other = [5, 1, 4, 0, 3], [1, 4, 3, 2, 3]
     edges = [(0, 1, 2), (1, 2, 3), (2, 3, 1), (3, 4, 2), (0, 4, 1)]
