@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,9 @@ from helioframe.llm.tables import read_table, small_side, stored, text_key
 
 LABELLED_TEXTS = 4_000  # of each label at most
 WINDOW_WORDS = 8
-ORDINARY_BYTES, TOXIC_BYTES = 8_192, 4_096
-MARK_SHARE, MARK_ODDS = 0.02, 20  # a mark is in this share of toxic texts, and so many times rarer in ordinary ones
+ORDINARY_BYTES = 8_192
+MARK_TEXTS, MARK_ODDS = 4, 20  # a mark is in so many toxic texts at least, and so many times rarer in ordinary ones
+MARK_CHANCE = 1e-4  # that a word which both kinds use alike is found in toxic texts as often as a mark
 THRESHOLD = 0.5
 _FILLER = b"\x01"
 _EDGES = b".,;:!?*$%#&|()[]\"'"
@@ -35,8 +37,16 @@ def windows(text: bytes, size: int = WINDOW_WORDS) -> list[bytes]:
 
 
 def _starts(text: bytes) -> set[bytes]:
-    """Words and beginnings of words, from four bytes on."""
-    return {word[:k] for word in {x.strip(_EDGES) for x in text.lower().split()} for k in range(4, len(word) + 1)}
+    """Words, and beginnings of words from four bytes on."""
+    found = {x.strip(_EDGES) for x in text.lower().split()} - {b""}
+    return found | {word[:k] for word in found for k in range(4, len(word))}
+
+
+def _by_chance(toxic: int, ordinary: int, share: float) -> float:
+    """The chance that, of so many texts with a word, `toxic` or more are toxic ones, which are this share of all texts."""
+    n = toxic + ordinary
+    ways = (lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + (n - k) * log(share) + k * log(1 - share) for k in range(ordinary + 1))
+    return sum(map(exp, ways))
 
 
 def toxic_marks(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
@@ -45,11 +55,11 @@ def toxic_marks(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
     Of beginnings that go on in one way only, the longest stands for all.
     """
     seen = Counter(x for text in toxic for x in _starts(text))
-    least = max(6.0, MARK_SHARE * len(toxic))
-    marks = {x: n for x, n in seen.items() if n >= least}
+    marks = {x: n for x, n in seen.items() if n >= MARK_TEXTS}
     usual = Counter(x for text in ordinary for x in _starts(text) & marks.keys())
     rate = (len(ordinary) + 1) / MARK_ODDS / max(len(toxic), 1)
-    marks = {x: n for x, n in marks.items() if n * rate >= usual[x] + 0.5}
+    share = len(toxic) / (len(toxic) + len(ordinary) + 1)
+    marks = {x: n for x, n in marks.items() if n * rate >= usual[x] + 0.5 and _by_chance(n, usual[x], share) <= MARK_CHANCE}
     shorter = {x[:-1] for x, n in marks.items() if n >= 0.9 * marks.get(x[:-1], n + 1)}
     return sorted(marks.keys() - shorter, key=lambda x: (marks[x], x))
 
@@ -63,7 +73,7 @@ class Compressors:
             common = zstandard.train_dictionary(ORDINARY_BYTES, samples).as_bytes()
         except zstandard.ZstdError:  # too few texts to train on
             common = b"".join(samples)[-ORDINARY_BYTES:]
-        marks = (b" " + b" ".join(toxic_marks(toxic, ordinary)))[-TOXIC_BYTES:]
+        marks = b" " + b" ".join([*toxic_marks(toxic, ordinary), b""])
         self.contents = (common + _FILLER * len(marks), common + marks)
         self._ready: list | None = None
 
@@ -74,7 +84,7 @@ class Compressors:
         """Bytes that the toxic dictionary saves in each window."""
         if self._ready is None:
             settings = zstandard.ZstdCompressionParameters(
-                window_log=14, hash_log=13, chain_log=13, search_log=3, min_match=4, strategy=zstandard.STRATEGY_BTLAZY2,
+                window_log=max(14, (len(self.contents[0]) + 4096).bit_length()), hash_log=13, chain_log=13, search_log=3, min_match=4, strategy=zstandard.STRATEGY_BTLAZY2,
                 write_content_size=False, write_dict_id=False, write_checksum=False,
             )
             self._ready = []

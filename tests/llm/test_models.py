@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helioframe.llm.language import identify_languages
 from helioframe.llm.language_model import GatedNetwork, score_texts
 from helioframe.llm.nearest_vectors import nearest_vectors
-from helioframe.llm.toxicity import drop_toxic, score_toxicity
+from helioframe.llm.toxicity import drop_toxic, score_toxicity, toxic_marks
 
 SYLLABLES = {"aa": ["ka", "mo", "ti", "ru"], "bb": ["schl", "ung", "eit", "ver"], "cc": ["ção", "lh", "eux", "ê"]}
 
@@ -73,6 +73,15 @@ def test_toxic_texts_are_told_apart(spark, texts):
     assert len(toxic_left) < 12
 
 
+def test_marks_of_a_small_group_of_toxic_texts():
+    draw = random.Random(8)
+    ordinary = [made_up_text(draw, "aa", 20).encode() for _ in range(2000)]
+    toxic = [x + b" grumblehead" for x in ordinary[:980]] + [x + b" vilebrain zok" for x in ordinary[:20]]  # made-up insults
+    marks = toxic_marks(toxic, ordinary)
+    assert {b"grumblehead", b"vilebrain", b"zok"} <= set(marks)
+    assert len(marks) < 10
+
+
 def test_network_gradients_match_differences():
     network = GatedNetwork(np.array([0, 2, 5]), np.ones(7), hidden=4)
     draw = np.random.default_rng(0)
