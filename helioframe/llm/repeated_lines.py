@@ -49,16 +49,19 @@ class LineRuns:
         return reduce(lambda left, run: left.join(run.hint("merge"), KEY, "left_anti"), self.tables(), lines)
 
     def add(self, lines: DataFrame) -> None:
-        """Make the lines a run of the first level, after full levels have been merged into the next."""
-        for depth, level in enumerate(self.levels):
-            if len(level) < self.runs_per_level:
-                break
+        """Make the lines a run of the first level."""
+        self._place(lines, 0)
+
+    def _place(self, lines: DataFrame, depth: int) -> None:
+        """Write a run to a level; a full level is first merged into one run of the next."""
+        if depth == len(self.levels):
+            self.levels.append([])
+        level = self.levels[depth]
+        if len(level) == self.runs_per_level:
             merged = reduce(DataFrame.unionByName, [self.spark.table(name) for name in level])
-            if depth + 1 == len(self.levels):
-                self.levels.append([])
-            self.levels[depth + 1].append(self._write(merged.repartition(self.buckets, *KEY)))
+            self._place(merged.repartition(self.buckets, *KEY), depth + 1)
             self._forget(level)
-        self.levels[0].append(self._write(lines))
+        level.append(self._write(lines))
 
     def _forget(self, level: list[str]) -> None:
         for name in level:
@@ -115,7 +118,7 @@ def dropped_places(documents: DataFrame, min_chars: int, min_documents: int, bat
         runs.add(runs.unseen(newest))
         above = ~inside
     gone = shared.join(runs.close(), [*KEY, "id"], "left_anti")
-    return gone.groupBy("id", "row").agg(F.array_sort(F.collect_list("place")).alias("places"))
+    return gone.groupBy("id", "row").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
 
 def _without(lines: Column, places: Column) -> Column:
