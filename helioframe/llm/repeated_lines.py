@@ -115,7 +115,7 @@ def dropped_places(documents: DataFrame, min_chars: int, min_documents: int, bat
     for bound in [*bounds, None]:
         inside = F.lit(True) if bound is None else F.col("id") > F.lit(int(bound))
         newest = shared.where(above & inside).groupBy(*KEY).agg(F.max("id").alias("id"))
-        runs.add(runs.unseen(newest))
+        runs.add(runs.unseen(stored(newest)))  # stored, or Spark joins before it groups and a frequent line fills one task
         above = ~inside
     gone = shared.join(runs.close(), [*KEY, "id"], "left_anti")
     return gone.groupBy("id", "row").agg(F.array_sort(F.collect_set("place")).alias("places"))
