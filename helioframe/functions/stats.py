@@ -92,35 +92,18 @@ def normal_quantile(p) -> Column:
     return F.when(p < lo, lower).when(p > 1 - lo, upper).otherwise(central)
 
 
-def _betacf(a, b, x, iters=300):
-    """Continued fraction of the incomplete beta function (modified Lentz), vectorized."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        if np.all(np.abs(delta - 1.0) < 3e-16):
-            break
-    return h
+def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """1 / (1 + d₁/(1 + d₂/(1 + …))), the continued fraction of the incomplete beta function, from its far end inwards.
+
+    For x on the side where it converges, terms up to a few times the square root of the parameters matter.
+    """
+    pairs = 40 + int(6 * math.sqrt(float(np.max(np.maximum(a, b)))))
+    value = np.ones_like(x)
+    for m in range(pairs, -1, -1):
+        if m < pairs:
+            value = 1 + (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2)) / value
+        value = 1 - (a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)) / value
+    return 1 / value
 
 
 def regularized_incomplete_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -139,10 +122,10 @@ def regularized_incomplete_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) ->
         direct = xm < (am + 1.0) / (am + bm + 2.0)
         res = np.empty_like(xm)
         if direct.any():
-            res[direct] = bt[direct] * _betacf(am[direct], bm[direct], xm[direct]) / am[direct]
+            res[direct] = bt[direct] * _beta_fraction(am[direct], bm[direct], xm[direct]) / am[direct]
         flip = ~direct
         if flip.any():
-            res[flip] = 1.0 - bt[flip] * _betacf(bm[flip], am[flip], 1.0 - xm[flip]) / bm[flip]
+            res[flip] = 1.0 - bt[flip] * _beta_fraction(bm[flip], am[flip], 1.0 - xm[flip]) / bm[flip]
         out[mid] = res
     return out
 

@@ -27,6 +27,35 @@ def test_likelihood_matches_dense_normal():
     assert math.isclose(ll, _dense_loglik(y, 0.5, -0.3), rel_tol=1e-10)
 
 
+@pytest.mark.parametrize("order", [A.Order(p=2, q=1), A.Order(p=1, q=1, sp=1, sq=1, period=12), A.Order(q=3), A.Order()])
+def test_likelihoods_by_transforms_equal_the_filter(order):
+    rng = np.random.default_rng(7)
+    for n in (5, 90):
+        series = rng.normal(size=(6, n))
+        a, b = A.arma_polys(order, A.to_model(order, 2 * rng.normal(size=(6, order.n_params))))
+        by_filter = [A.concentrated_loglik(series[k], *A.state_space(a[k], b[k]))[0] for k in range(6)]
+        assert np.allclose(A.logliks(series, a, b), by_filter, rtol=1e-8)
+
+
+def test_forecast_errors_equal_those_of_a_dense_normal():
+    """Two differencings and a short series: the errors follow from the joint covariance of past and future."""
+    order = A.Order(p=1, q=1, sd=1, d=1, period=4)
+    f = A.fit(np.random.default_rng(3).normal(size=30).cumsum(), order)
+    n, steps, deep = 30 - order.burn, 6, 4000
+    (a,), (b,) = A.arma_polys(order, f.params[None, :])
+    psi = np.ones(deep)
+    for t in range(1, deep):
+        psi[t] = a[0] * psi[t - 1] + (b[0] if t == 1 else 0)
+    auto = [psi[: deep - k] @ psi[k:] for k in range(n + steps)]
+    cov = f.sigma2 * np.array([[auto[abs(i - j)] for j in range(n + steps)] for i in range(n + steps)])
+    future = cov[n:, n:] - cov[n:, :n] @ np.linalg.solve(cov[:n, :n], cov[:n, n:])
+    undo = np.zeros(steps)
+    for h in range(steps):
+        undo[h] = (h == 0) - sum(f.state["poly"][j] * undo[h - j] for j in range(1, h + 1) if j < len(f.state["poly"]))
+    level = np.array([[undo[h - j] if h >= j else 0 for j in range(steps)] for h in range(steps)])
+    assert np.allclose(A.forecast_errors(f, steps) ** 2, np.diag(level @ future @ level.T), rtol=1e-6)
+
+
 def test_closed_forms():
     rng = np.random.default_rng(2)
     walk = np.cumsum(rng.normal(size=80))
