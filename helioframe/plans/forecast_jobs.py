@@ -60,15 +60,25 @@ def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     "train_rmse", "status")
 
 
+def segment_frame(days: DataFrame) -> DataFrame:
+    """Daily rows with a GHI value as one ordered series ``y`` per daily series and season, split into train and test."""
+    keys = [*DAILY_KEYS, "season"]
+    days = days.where(F.col("ghi").isNotNull() & ~F.isnan("ghi")).withColumnRenamed("ghi", "y")
+    return with_part(with_positions(days, keys, ["day"], F.date_trunc("month", "day")), keys)
+
+
+def order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ARIMA order that suits each daily series and season best: AIC of all p and q up to 3 on its train rows."""
+    return FC.search_orders(segment_frame(load_season_files(spark, data_dir)), [*DAILY_KEYS, "season"])
+
+
 def forecast_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARIMA and SARIMA per daily series and season, each with that season's orders."""
-    days = load_season_files(spark, data_dir).where(F.col("ghi").isNotNull() & ~F.isnan("ghi"))
     seg = F.create_map(*[x for k, v in SEASON_SEGMENTS.items() for x in (F.lit(k), F.lit(v))])[F.col("season")]
-    days = days.withColumn("segment", seg)
     keys = [*DAILY_KEYS, "season"]
-    framed = with_part(with_positions(days, keys, ["day"], F.date_trunc("month", "day")), keys)
+    framed = segment_frame(load_season_files(spark, data_dir)).withColumn("segment", seg)
     specs = _specs(spark, data_dir).where(F.col("model").isin("arima", "sarima"))
-    fc = FC.fit_forecast(framed.withColumnRenamed("ghi", "y"), specs, keys, "y", join_on=["segment"])
+    fc = FC.fit_forecast(framed, specs, keys, "y", join_on=["segment"])
     return fc.select(*keys, "model", "pos", "step", "actual", "predicted", "status")
 
 
@@ -88,6 +98,33 @@ def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.select("route_id", "model", "pos", "month_start", "step", "actual", "predicted", "status")
 
 
+# The model of ``passenger_outlook`` for log passengers, and the z value of its 95% intervals.
+OUTLOOK_ORDER = A.Order(p=1, d=1, q=1, sp=1, sd=1, period=12)
+OUTLOOK_MONTHS, OUTLOOK_MIN_MONTHS, OUTLOOK_Z = 12, 36, 1.96
+
+
+def outlook_from(months: DataFrame) -> DataFrame:
+    """The next twelve months of each route in ``months`` (route_id, month_start, passengers), with 95% intervals."""
+    counted = months.where(F.col("passengers") > 0)
+    framed = with_positions(counted, ["route_id"], ["month_start"], F.date_trunc("year", "month_start"))
+    ahead = FC.outlook(framed.withColumn("y", F.ln("passengers")), ["route_id"], OUTLOOK_ORDER, OUTLOOK_MONTHS, OUTLOOK_MIN_MONTHS)
+    last = counted.groupBy("route_id").agg(F.max("month_start").alias("last_month"))
+    ar, ma, seasonal_ar = (F.get("params", F.lit(k)) for k in range(3))
+    bound = lambda z: F.exp(F.col("expected") + z * F.col("error"))
+    return ahead.join(last, "route_id").select(
+        "route_id", F.add_months("last_month", F.col("step")).alias("month_start"), "step", bound(0).alias("predicted"),
+        bound(-OUTLOOK_Z).alias("lower"), bound(OUTLOOK_Z).alias("upper"), ar.alias("ar"), ma.alias("ma"),
+        seasonal_ar.alias("seasonal_ar"), "variance", "loglik", "status")
+
+
+def passenger_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers per route for the twelve months after its last one, from its whole history.
+
+    Routes with fewer than 36 months with passengers are too short.
+    """
+    return outlook_from(passenger_months(spark, data_dir))
+
+
 def weather_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = weather_rows(spark, data_dir).where(
         F.col("precipitation").isNotNull() & ~F.isnan("precipitation") & F.col("temperature").isNotNull()
@@ -121,7 +158,7 @@ def scaling_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
     Scaling statistics come from train rows only (population std); the scaling method is one more key, so
     all three fits of every series run in parallel.
     """
-    frame = daily_frame(spark, data_dir)
+    frame = daily_frame(spark, data_dir).withColumn("ghi", F.col("y"))
     methods = []
     for method in ("raw", "zscore", "minmax"):
         if method == "raw":
@@ -139,7 +176,7 @@ def scaling_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
         allm = allm.unionByName(m)
     keys = [*DAILY_KEYS, "method"]
     specs = _specs(spark, data_dir).where((F.col("segment") == "daily") & (F.col("model") == "arima"))
-    fc = FC.fit_forecast(allm, specs, keys, "y", join_on=["segment"])
+    fc = FC.fit_forecast(allm, specs, keys, "y", join_on=["segment"], carry=["ghi"])
     # Back to original units with the same train statistics.
     stats_z = Sc.scaling_stats(frame.where(F.col("part") == "train"), ["y"], DAILY_KEYS, "zscore", ddof=0) \
         .withColumn("method", F.lit("zscore"))
@@ -150,5 +187,5 @@ def scaling_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
     a, b, m = F.col("_a_y"), F.col("_b_y"), F.col("method")
     inv = lambda c: (F.when(m == "raw", F.col(c)).when(m == "minmax", F.col(c) * (b - a) + a)
                      .otherwise(F.col(c) * b + a))
-    orig = j.withColumn("predicted", inv("predicted")).withColumn("actual", inv("actual"))
+    orig = j.withColumn("predicted", inv("predicted")).withColumn("actual", F.col("ghi"))
     return FC.metrics_from_forecasts(orig, keys).select(*keys, "rmse", "mae", "r2")
