@@ -7,13 +7,15 @@ one row per sensor and reading time: the latest correction, ties to the highest
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from helioframe.functions.calendar import timestamp_from_parts
-from helioframe.session import scratch_path, written
+from helioframe.session import scratch_path
 from helioframe.sources.tables import read_table
+from helioframe.sources.versioned import VersionedTable
 
 KEY = ("sensor_id", "ts")
 
@@ -68,73 +70,48 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_readings_from(read_table(spark, data_dir, "readings"))
 
 
-def feed_audit(readings: DataFrame) -> DataFrame:
-    """Counts of one feed: rows, rows with invalid time parts, exact repeats and current rows."""
+def feed_audit(readings: DataFrame, current: DataFrame) -> DataFrame:
+    """Counts of one feed: rows, rows with invalid time parts, distinct readings and current rows."""
     timed = with_reading_time(readings)
     totals = timed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("ts").isNull()).alias("invalid_time_rows"),
         F.count_distinct("reading_id").alias("distinct_readings"),
     )
-    current = current_readings_from(readings).agg(F.count(F.lit(1)).alias("current_rows"))
-    return totals.crossJoin(current)
-
+    return totals.withColumn("current_rows", F.lit(current.count()))
 
-def import_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the feed's current readings as ``current_readings`` and its counts as ``feed_audit``; return the former."""
-    feed = read_table(spark, data_dir, "readings")
-    written(feed_audit(feed), "feed_audit", folder)
-    return written(current_readings_from(feed), "current_readings", folder)
 
+def current_table(spark: SparkSession, path: str, readings: DataFrame) -> VersionedTable:
+    """The table of current readings at ``path``, partitioned by day; the feed ``readings`` gives the column types."""
+    columns = with_reading_time(readings).select(*CURRENT_COLUMNS, F.to_date("ts").alias("day"))
+    return VersionedTable(spark, path, columns.schema, "day")
 
-def write_current_readings(current: DataFrame, path: str) -> None:
-    """Write a current-readings table partitioned by day, so upserts rewrite only the days they touch."""
-    (current.withColumn("day", F.to_date("ts"))
-     .repartition("day")
-     .write.mode("overwrite").partitionBy("day").parquet(path))
 
+def upsert_current_readings(table: VersionedTable, arrivals: DataFrame) -> list[str]:
+    """Merge arriving feed rows into the table of current readings; return the days that they touch.
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path`` (any file system the session can reach)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    Only these days are read and written anew. The merge keeps the latest row per sensor and time, so rerunning it with
+    the same arrivals, also after a stop part-way, gives the same table.
+    """
+    valid = with_reading_time(arrivals).where(F.col("ts").isNotNull()).select(*CURRENT_COLUMNS)
+    if table.partitions():
+        days = [str(r.day) for r in valid.select(F.to_date("ts").alias("day")).distinct().collect()]
+        valid = valid.unionByName(table.read(days).select(*CURRENT_COLUMNS))
+    else:
+        days = None
+    return table.replace(latest_per_key(valid).withColumn("day", F.to_date("ts")), days)
 
 
-def upsert_current_readings(spark: SparkSession, table_path: str, arrivals: DataFrame) -> dict:
-    """Merge newly arrived feed rows into the current-readings table at ``table_path``.
+def import_readings(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the stored feed into the table ``current_readings`` and return it; ``feed_audit`` holds the feed's counts.
 
-    Only the days present among the valid arrivals are read (partition pruning on ``day``), merged and
-    overwritten (dynamic partition overwrite), so the rest of the table is untouched. The merged days are
-    first written to the shared checkpoint folder, which cuts the read-write cycle on the same path.
-    Rerunning an upsert with the same arrivals, or after a stop part-way, gives the same table: the merge
-    keeps the latest row per key, so it is idempotent. Returns counts of arrivals and rows with invalid
-    time parts, and the list of days rewritten (distinct calendar days of one arrival batch, a small list).
+    Both lie in ``folder`` or below the shared checkpoint folder. Later corrections go into the same table, by this job
+    or by ``upsert_current_readings``. Each import leaves an audit of its own, in a file that is added to the others.
     """
-    timed = with_reading_time(arrivals).persist()
-    try:
-        invalid = timed.where(F.col("ts").isNull()).select("reading_id").distinct().count()
-        fresh = timed.where(F.col("ts").isNotNull()).select(*CURRENT_COLUMNS).withColumn("day", F.to_date("ts"))
-        days = sorted(r.day for r in fresh.select("day").distinct().collect())
-        if not days:
-            return {"arrivals": timed.count(), "invalid_time_rows": invalid, "days": days}
-        if table_exists(spark, table_path):
-            existing = spark.read.parquet(table_path).where(F.col("day").isin(days))
-            merged_input = existing.select(*CURRENT_COLUMNS, "day").unionByName(fresh)
-        else:
-            merged_input = fresh
-        merged = latest_per_key(merged_input.drop("day")).select(*CURRENT_COLUMNS).withColumn("day", F.to_date("ts"))
-        staged_path = scratch_path(spark, "current-readings-merge")
-        merged.repartition("day").write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.repartition("day").write.mode("overwrite").partitionBy("day").parquet(table_path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        return {"arrivals": timed.count(), "invalid_time_rows": invalid, "days": days}
-    finally:
-        timed.unpersist()
+    feed = read_table(spark, data_dir, "readings")
+    folder = folder or scratch_path(spark, "readings-import")
+    table = current_table(spark, os.path.join(folder, "current_readings"), feed)
+    upsert_current_readings(table, feed)
+    current = table.read().select(*CURRENT_COLUMNS)
+    feed_audit(feed, current).write.mode("append").parquet(os.path.join(folder, "feed_audit"))
+    return current

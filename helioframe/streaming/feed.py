@@ -2,7 +2,7 @@
 
 The feed is read with Structured Streaming. Each micro-batch is merged into a current-readings table
 partitioned by day (the job's state: latest correction per sensor and interval), and every view is then
-recomputed for the days the batch touched only and written over those day partitions of its own table.
+recomputed for the days the batch touched only and replaces those day partitions of its own table.
 
 Why this shape:
 
@@ -11,8 +11,9 @@ Why this shape:
 * A correction replaces the row it revises: the merge keeps the latest ``ingested_at`` (then the highest
   ``reading_id``) per sensor and time, and the views are recomputed from the merged rows.
 * Restarts neither lose nor double rows: the stream's checkpoint records which input was committed, and a
-  batch replayed after a failure merges to the same table (the merge is idempotent) and overwrites the same
-  day partitions with the same values. Quarantine rows go to a folder named by batch id, overwritten on replay.
+  batch replayed after a failure merges to the same table (the merge is idempotent) and gives the same
+  views. All tables are versioned: a day's rows stay readable until its new files are complete and listed.
+  Quarantined rows form one partition per batch, which a replay replaces.
 * Work per batch grows with the days it touches, not with the table: only those day partitions are read
   and rewritten.
 """
@@ -31,9 +32,10 @@ from helioframe.operators.quality import solar_rules, split_by_rules
 from helioframe.plans.readings_quality import RULES_SQL
 from helioframe.plans.readings_sql import nn, with_current
 from helioframe.session import scratch_path
-from helioframe.sources.readings import (CURRENT_COLUMNS, current_readings, upsert_current_readings,
+from helioframe.sources.readings import (CURRENT_COLUMNS, current_readings, current_table, upsert_current_readings,
                                          with_reading_time)
 from helioframe.sources.tables import read_table, table_path
+from helioframe.sources.versioned import VersionedTable
 
 # A view maps current readings of some days to rows carrying a ``day`` column.
 View = Callable[[DataFrame], DataFrame]
@@ -89,37 +91,28 @@ def rule_alerts(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("violations") > 0).select("sensor_id", "day", "rule", "violations")
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    """Replace the day partitions present in ``df`` at ``path``; other days stay as they are."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def start_feed_stream(feed: DataFrame, current_path: str, checkpoint_path: str, views: Mapping[str, tuple[View, str]],
                       quarantine_path: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Start a stream that keeps ``current_path`` and every view table current as the feed arrives.
 
     ``views`` maps a name to (function of current readings, table path). With ``quarantine_path`` the
-    arriving rows of each batch that break a solar rule are written below it, one folder per batch.
+    arriving rows of each batch that break a solar rule are written to a table with one partition per batch.
     ``available_now`` processes what has arrived and stops; otherwise the stream runs until stopped.
     """
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = upsert_current_readings(spark, current_path, batch)
-        days = counts["days"]
+        table = current_table(spark, current_path, batch)
+        days = upsert_current_readings(table, batch)
         if not days:
             return
-        touched = spark.read.parquet(current_path).where(F.col("day").isin(days)).select(*CURRENT_COLUMNS)
+        touched = table.read(days).select(*CURRENT_COLUMNS)
         for view, path in views.values():
-            _overwrite_days(view(touched), path)
+            rows = view(touched)
+            VersionedTable(spark, path, rows.schema, "day").replace(rows, days)
         if quarantine_path is not None:
             bad, _ = split_by_rules(with_reading_time(batch).where(F.col("ts").isNotNull()))
-            bad.write.mode("overwrite").parquet(os.path.join(quarantine_path, f"batch={batch_id}"))
+            bad = bad.withColumn("arrival", F.lit(batch_id))
+            VersionedTable(spark, quarantine_path, bad.schema, "arrival").replace(bad, [str(batch_id)])
 
     writer = feed.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -133,33 +126,37 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int | None = None) -> Non
         raise query.exception()
 
 
+def _stream_view(spark: SparkSession, feed_path: str, work_dir: str, name: str, view: View,
+                 max_files_per_trigger: int | None, quarantine: bool = False) -> DataFrame:
+    """Stream the feed into one view table below ``work_dir`` and return that table."""
+    feed = readings_stream(spark, feed_path, max_files_per_trigger)
+    path = os.path.join(work_dir, name)
+    query = start_feed_stream(feed, os.path.join(work_dir, "current"), os.path.join(work_dir, "checkpoint"),
+                              {name: (view, path)}, os.path.join(work_dir, "quarantine") if quarantine else None)
+    run_to_end(query)
+    no_readings = spark.createDataFrame([], spark.read.parquet(feed_path).schema)
+    columns = view(with_reading_time(no_readings).select(*CURRENT_COLUMNS)).schema
+    return VersionedTable(spark, path, columns, "day").read()
+
+
 def stream_daily_energy(spark: SparkSession, feed_path: str, sensors: DataFrame, work_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed at ``feed_path`` into a daily irradiation table below ``work_dir``; return that table.
 
     Rerunning with the same ``work_dir`` resumes from the last committed batch.
     """
-    feed = readings_stream(spark, feed_path, max_files_per_trigger)
-    energy_path = os.path.join(work_dir, "daily_energy")
-    query = start_feed_stream(feed, os.path.join(work_dir, "current"), os.path.join(work_dir, "checkpoint"),
-                              {"daily_energy": (lambda cur: daily_energy(cur, sensors), energy_path)})
-    run_to_end(query)
-    return spark.read.parquet(energy_path).select("sensor_id", "day", "readings", "energy_kwh_m2", "peak_ghi")
+    return _stream_view(spark, feed_path, work_dir, "daily_energy", lambda current: daily_energy(current, sensors),
+                        max_files_per_trigger)
 
 
 def stream_rule_alerts(spark: SparkSession, feed_path: str, work_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the feed at ``feed_path`` into rule-count and quarantine tables below ``work_dir``; return alerts.
+    """Stream the feed at ``feed_path`` into alert and quarantine tables below ``work_dir``; return the alerts.
 
     Rerunning with the same ``work_dir`` resumes from the last committed batch.
     """
-    feed = readings_stream(spark, feed_path, max_files_per_trigger)
-    counts_path = os.path.join(work_dir, "rule_counts")
-    query = start_feed_stream(feed, os.path.join(work_dir, "current"), os.path.join(work_dir, "checkpoint"),
-                              {"rule_counts": (daily_rule_counts, counts_path)},
-                              quarantine_path=os.path.join(work_dir, "quarantine"))
-    run_to_end(query)
-    return rule_alerts(spark.read.parquet(counts_path))
+    return _stream_view(spark, feed_path, work_dir, "rule_alerts", lambda current: rule_alerts(daily_rule_counts(current)),
+                        max_files_per_trigger, quarantine=True)
 
 
 def streaming_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:

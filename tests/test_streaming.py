@@ -60,9 +60,9 @@ def test_resume_after_stop(spark, tmp_path):
                                   _sorted(S.rule_alerts_batch(spark, data_dir), ["sensor_id", "day", "rule"]),
                                   check_dtype=False)
     # Each run took its files two at a time (2 + 1, then 2 + 1), and every batch quarantined its own
-    # rule-breaking arrivals once, in a folder of its own.
+    # rule-breaking arrivals once, in a partition of its own.
     quarantined = spark.read.parquet(os.path.join(alerts_work, "quarantine"))
-    assert quarantined.select("batch").distinct().count() == 4
+    assert quarantined.select("arrival").distinct().count() == 4
     feed = with_reading_time(spark.read.parquet(os.path.join(data_dir, "readings.parquet"))).where("ts IS NOT NULL")
     assert quarantined.count() == split_by_rules(feed)[0].count()
 
