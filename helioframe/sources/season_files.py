@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from helioframe.session import written
+from helioframe.functions.stats import nan_to_null
+from helioframe.plans.readings_sql import nn, with_current
+from helioframe.session import scratch_path, written
+from helioframe.sources.readings import current_readings
 from helioframe.sources.tables import read_table
+from helioframe.sources.versioned import VersionedTable
 
 # Months each file season may hold.
 FILE_SEASON_MONTHS = {"winter": (12, 1, 2), "spring": (3, 4, 5), "summer": (6, 7, 8), "autumn": (9, 10, 11)}
@@ -73,3 +77,34 @@ def import_season_files(spark: SparkSession, data_dir: str, folder: str | None =
     accepted, rejected = split_season_rows(read_table(spark, data_dir, "daily_ghi"))
     written(rejected, "rejected_days", folder)
     return written(accepted, "daily_series", folder)
+
+
+# Columns of the exported files; the season stands in a file's path.
+EXPORT_SCHEMA = "sensor_id bigint, Date date, GHI double, season string"
+DAYTIME_GHI = 5.0
+
+
+def export_season_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write each sensor's mean daytime GHI per day as CSV files apart by season, and return what the files hold.
+
+    Daytime readings have a GHI of at least 5 W/m²; days without any are absent. The files lie in ``season_files`` in
+    ``folder`` or below the shared checkpoint folder. Running the job again leaves every row once: the new files take the
+    place of the old ones as soon as all of them are complete.
+    """
+    folder = folder or scratch_path(spark, "season-export")
+    ghi = nan_to_null("ghi")
+    daytime = current_readings(spark, data_dir).where(ghi >= DAYTIME_GHI)
+    days = daytime.groupBy("sensor_id", F.to_date("ts").alias("Date")).agg(F.avg("ghi").alias("GHI"))
+    month = F.month("Date")
+    season = F.coalesce(*[F.when(month.isin(*months), name) for name, months in FILE_SEASON_MONTHS.items()])
+    files = VersionedTable(spark, f"{folder}/season_files", EXPORT_SCHEMA, "season", "csv")
+    files.replace(days.withColumn("season", season))
+    return files.read().select("sensor_id", F.col("Date").alias("day"), "season", F.col("GHI").alias("ghi"))
+
+
+DAYTIME_SEASONS_SQL = with_current(f"""
+SELECT sensor_id, CAST(ts AS DATE) AS day,
+  CASE WHEN month(ts) IN (12, 1, 2) THEN 'winter' WHEN month(ts) <= 5 THEN 'spring' WHEN month(ts) <= 8 THEN 'summer'
+       ELSE 'autumn' END AS season, avg(ghi) AS ghi
+FROM current_readings WHERE {nn('ghi')} >= 5 GROUP BY ALL
+""")

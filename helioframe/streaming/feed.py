@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from helioframe.functions.stats import nan_to_null
+from helioframe.operators.outages import outages, slot_days
 from helioframe.operators.quality import solar_rules, split_by_rules
 from helioframe.plans.readings_quality import RULES_SQL
 from helioframe.plans.readings_sql import nn, with_current
@@ -159,6 +160,16 @@ def stream_rule_alerts(spark: SparkSession, feed_path: str, work_dir: str,
                         max_files_per_trigger, quarantine=True)
 
 
+def stream_sensor_outages(spark: SparkSession, feed_path: str, sensors: DataFrame, work_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed at ``feed_path`` into a table of each sensor-day's gaps below ``work_dir``; return the outages.
+
+    Rerunning with the same ``work_dir`` resumes from the last committed batch.
+    """
+    return outages(_stream_view(spark, feed_path, work_dir, "slot_days", lambda current: slot_days(current, sensors),
+                                max_files_per_trigger))
+
+
 def streaming_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily irradiation per sensor, kept by streaming the stored readings into a fresh work folder."""
     return stream_daily_energy(spark, table_path(data_dir, "readings"), read_table(spark, data_dir, "sensors"),
@@ -170,6 +181,12 @@ def streaming_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_rule_alerts(spark, table_path(data_dir, "readings"), scratch_path(spark, "rule-alert-stream"))
 
 
+def streaming_sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intervals in a row without a GHI value per sensor, kept by streaming the stored readings into a fresh work folder."""
+    return stream_sensor_outages(spark, table_path(data_dir, "readings"), read_table(spark, data_dir, "sensors"),
+                                 scratch_path(spark, "outage-stream"))
+
+
 def daily_energy_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same daily irradiation computed in one batch over the current readings."""
     return daily_energy(current_readings(spark, data_dir), read_table(spark, data_dir, "sensors"))
@@ -193,3 +210,14 @@ RULE_ALERTS_SQL = with_current(" UNION ALL ".join(
     f"SELECT sensor_id, CAST(ts AS DATE) AS day, '{name}' AS rule, count(*) AS violations FROM current_readings "
     f"WHERE {cond} GROUP BY sensor_id, CAST(ts AS DATE)"
     for name, cond in RULES_SQL.items()))
+
+SENSOR_OUTAGES_SQL = with_current(f""", slots AS (
+  SELECT sensor_id, interval_minutes AS step, time_bucket(to_minutes(interval_minutes), ts, TIMESTAMP '1970-01-01') AS slot,
+    bool_or({nn('ghi')} IS NOT NULL) AS valued
+  FROM current_readings JOIN sensors USING (sensor_id) GROUP BY ALL),
+span AS (SELECT sensor_id, step, unnest(generate_series(min(slot), max(slot), to_minutes(step))) AS slot FROM slots GROUP BY sensor_id, step),
+missing AS (
+  SELECT sensor_id, step, slot, slot - to_minutes(CAST(step * row_number() OVER (PARTITION BY sensor_id ORDER BY slot) AS INT)) AS run
+  FROM span LEFT JOIN slots USING (sensor_id, step, slot) WHERE valued IS NOT TRUE)
+SELECT sensor_id, min(slot) AS start_ts, max(slot) AS last_ts, count(*) AS slots FROM missing GROUP BY sensor_id, run
+""")
