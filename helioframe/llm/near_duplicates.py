@@ -14,7 +14,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helioframe.llm.components import components
@@ -138,6 +138,42 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["node", "shingles"])
 
 
+def _listed(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    power = Powers()
+    for batch in batches:
+        found = [x.view(np.int64) for x in shingle_sets(batch.column("text"), n, power)]
+        ends = np.cumsum([0, *map(len, found)])
+        lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.concatenate(found) if found else np.empty(0, np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists.cast(pa.list_(pa.int64()))], ["node", "shingles"])
+
+
+def rare_pairs(nodes: DataFrame, texts: DataFrame, n: int, similarity: int) -> DataFrame:
+    """Pairs of `nodes(node, group, bits_1, bits_2)` in different groups that can reach the similarity.
+
+    Two sets that do so have most shingles in common: `similarity` per cent of the larger set, and of the smaller one even
+    2s / (1 + s). With shingles in order of rarity, they therefore share one among the first of each, so only these are
+    joined. Texts of one template differ in their rarest shingles and do not meet there.
+    """
+    own = texts.join(small_side(nodes.select("node")), texts["doc_id"] == F.col("node"), "left_semi")
+    lists = own.mapInArrow(lambda rows: _listed(rows, n), "node long, shingles array<long>").dropDuplicates(["node"])
+    items = stored(lists.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")))
+    seen = items.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    ranked = items.join(seen, "shingle", "left").withColumn("holders", F.coalesce("holders", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("holders", "shingle"))
+
+    def among_first(share: float) -> Column:
+        return F.col("place") <= F.col("size") - F.ceil(F.col("size") * share - 1e-9) + 1
+
+    first = ranked.withColumn("place", place).where(among_first(similarity / 100)).where("holders > 1")
+    smaller = among_first(2 * similarity / (100 + similarity)).alias("smaller")
+    first = stored(first.select("node", "size", "shingle", smaller).join(nodes, "node"))
+    other = first.select("shingle", *[F.col(name).alias(f"other_{name}") for name in ("node", "size", "group", "bits_1", "bits_2")])
+    fits = (F.col("size") <= F.col("other_size")) & (100 * F.col("size") >= similarity * F.col("other_size"))
+    met = first.where("smaller").join(other, "shingle").where(F.col("group") != F.col("other_group")).where(fits)
+    pairs = met.where(_alike("other_bits_1", "other_bits_2", similarity))
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -174,8 +210,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     equal text but starts no group. Repeated rows each get a result.
 
     In each of `HEAD_ROUNDS` rounds, the nodes of a band are compared with one node drawn for that band. Each node has
-    many bands and so meets many others, which soon joins nearly all of a large group. Only what then still shares a
-    band across groups is compared pair by pair, so that no link between different texts is lost.
+    many bands and so meets many others, which soon joins nearly all of a large group. What then still shares a band
+    across groups is compared where it shares a rare shingle, so that no link between different texts is lost.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     signed = stored(texts.mapInArrow(
@@ -204,9 +240,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         if salt < HEAD_ROUNDS:
             pairs = placed.where("group != head.group").where(_alike("head.bits_1", "head.bits_2", similarity)).select(F.col("node").alias("a"), F.col("head.node").alias("b"))
         else:
-            other = placed.select("band", F.col("node").alias("b"), F.col("group").alias("other"), F.col("bits_1").alias("other_1"), F.col("bits_2").alias("other_2"))
-            near = placed.join(other, "band").where("group < other").where(_alike("other_1", "other_2", similarity))
-            pairs = near.select(F.col("node").alias("a"), "b")
+            left = stored(placed.select("node", "group", "bits_1", "bits_2").distinct())
+            pairs = rare_pairs(left, texts, shingle_words, similarity)
         more = _confirm(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), nodes, texts, shingle_words, similarity)
         groups = components(groups.toDF("a", "b").unionByName(more))
     named = members.join(groups, "node", "left").select("set_1", "set_2", F.coalesce("component", "node").alias("group"))

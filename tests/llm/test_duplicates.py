@@ -14,7 +14,7 @@ import zstandard
 
 from helioframe.llm.components import components
 from helioframe.llm.decontamination import drop_contaminated, find_contamination
-from helioframe.llm.near_duplicates import fewest_matches, keep_one_of_each_group, near_duplicate_groups
+from helioframe.llm.near_duplicates import fewest_matches, keep_one_of_each_group, near_duplicate_groups, rare_pairs
 from helioframe.llm.repeated_text import _cut, remove_repeats, without_repeats
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, word string, id long"
@@ -43,8 +43,9 @@ def documents(spark):
     return spark.createDataFrame(rows, DOCUMENTS)
 
 
-@pytest.mark.parametrize("n", [4, 5])
-def test_groups_equal_those_of_all_pairs(documents, n):
+@pytest.mark.parametrize(("n", "rounds"), [(4, 3), (5, 3), (4, 0)])
+def test_groups_equal_those_of_all_pairs(documents, monkeypatch, n, rounds):
+    monkeypatch.setattr("helioframe.llm.near_duplicates.HEAD_ROUNDS", rounds)
     sets = {}
     for k, text in made_up_texts():
         words = (text or "").encode().lower().split()
@@ -62,6 +63,16 @@ def test_groups_equal_those_of_all_pairs(documents, n):
         assert {r["doc_id"] for r in kept.collect()} == {k for k in sets if group[k] == k}
 
 
+def test_texts_of_one_template_hardly_meet(spark):
+    """Texts that share most words, but not enough to be copies, next to a few real copies."""
+    frame = [f"frame{k}" for k in range(170)]
+    texts = [(k, " ".join([*frame, *(f"own{k}x{j}" for j in range(30))])) for k in range(400)]
+    texts += [(1000 + k, texts[k][1] + " more") for k in range(5)]
+    nodes = spark.createDataFrame([(k, k, 0, 0) for k, _ in texts], "node long, group long, bits_1 long, bits_2 long")
+    table = spark.createDataFrame([(k, text.encode()) for k, text in texts], "doc_id long, text binary")
+    assert {tuple(r) for r in rare_pairs(nodes, table, 4, 80).collect()} == {(k, 1000 + k) for k in range(5)}
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
     first, second, third = (" ".join(f"{start}{k}" for k in range(30)) for start in "abc")
     rows = [(1, first), (2, first), (2, second), (2, second), (None, third), (None, third), (None, first), (3, None), (4, "")]
