@@ -23,7 +23,10 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
 
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",  # rows that a Python task holds at once
+}
 
 
 def stored(df: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
@@ -34,7 +37,7 @@ def stored(df: DataFrame, settings: dict[str, str] | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = shared_folder(spark)
-    wanted = {_CLEANUP: "true"} | (settings or {})
+    wanted = _SETTINGS | (settings or {})
     before = {name: spark.conf.get(name) for name in wanted}
     try:
         for name, value in wanted.items():

@@ -68,7 +68,7 @@ class Compressors:
     """The ordinary and the toxic dictionary. Both have the same length, so that ordinary text costs the same in both."""
 
     def __init__(self, toxic: list[bytes], ordinary: list[bytes]) -> None:
-        samples = [x for text in ordinary for x in windows(text, 2 * WINDOW_WORDS)][:60_000]
+        samples = [x for text in ordinary for x in windows(text, 2 * WINDOW_WORDS)]
         try:
             common = zstandard.train_dictionary(ORDINARY_BYTES, samples).as_bytes()
         except zstandard.ZstdError:  # too few texts to train on
