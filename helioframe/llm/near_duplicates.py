@@ -166,10 +166,13 @@ def rare_pairs(nodes: DataFrame, texts: DataFrame, n: int, similarity: int) -> D
 
     first = ranked.withColumn("place", place).where(among_first(similarity / 100)).where("holders > 1")
     smaller = among_first(2 * similarity / (100 + similarity)).alias("smaller")
-    first = stored(first.select("node", "size", "shingle", smaller).join(nodes, "node"))
-    other = first.select("shingle", *[F.col(name).alias(f"other_{name}") for name in ("node", "size", "group", "bits_1", "bits_2")])
+    first = stored(first.select("node", "size", "place", "shingle", smaller).join(nodes, "node"))
+    other = first.select("shingle", *[F.col(name).alias(f"other_{name}") for name in ("node", "size", "place", "group", "bits_1", "bits_2")])
     fits = (F.col("size") <= F.col("other_size")) & (100 * F.col("size") >= similarity * F.col("other_size"))
-    met = first.where("smaller").join(other, "shingle").where(F.col("group") != F.col("other_group")).where(fits)
+    # No more can be in common than what follows the first common shingle in either set.
+    common = 1 + F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    enough = common >= similarity * (F.col("size") + F.col("other_size")) / (100 + similarity) - 1e-9
+    met = first.where("smaller").join(other, "shingle").where(F.col("group") != F.col("other_group")).where(fits & enough)
     pairs = met.where(_alike("other_bits_1", "other_bits_2", similarity))
     return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
