@@ -404,7 +404,7 @@ def train_network(training: DataFrame, vocabulary: Vocabulary, network: GatedNet
 def class_edges(groups: np.ndarray) -> np.ndarray:
     """Where classes of at most `CLASS_WORDS` words begin, none of which spans two of the sorted groups; then the end."""
     first = np.flatnonzero(np.r_[True, np.diff(groups) != 0][: len(groups)])
-    return np.array([*(k for a, b in zip(first, [*first[1:], len(groups)], strict=True) for k in range(a, b, CLASS_WORDS)), len(groups)], np.int64)
+    return np.array([*(k for a, b in zip(first, [*first, len(groups)][1:], strict=True) for k in range(a, b, CLASS_WORDS)), len(groups)], np.int64)
 
 
 def train_model(training: DataFrame) -> tuple[Model, DataFrame]:

@@ -173,3 +173,11 @@ def test_nearest_vectors_against_brute_force(spark):
         assert all(np.isclose(distance[k], score, rtol=1e-12) for k, score in near)
     assert hits >= 0.9 * 10 * len(found)
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_without_training_texts(spark):
+    documents = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in score_texts(documents, documents.limit(0)).collect()}
+    assert {k: tuple(r)[1:5] for k, r in found.items()} == {1: (4, 0, 0, 0.0), 2: (1, 0, 0, 0.0)}
+    assert found[1]["score"] < found[2]["score"] < 0
+    assert score_texts(documents.limit(0), documents.limit(0)).count() == 0
