@@ -3,8 +3,8 @@
 The model predicts a word in two steps, both from a recurrent state: its class, and the word within its class. The
 `WORDS` most frequent words have weights of their own and are read as such. All rarer words are read and predicted as one
 of a few groups by their spelling, which come from a clustering of documents; within a group, counts weigh the words.
-Counts, groups and the recurrent network all learn from every training document. In each round, tasks run truncated
-backpropagation over their own texts, and the mean of their weights starts the next round. When the network scores a
+Counts, groups and the recurrent network all learn from every training document. Each round takes another part of them:
+tasks run truncated backpropagation over their own texts, and the mean of their weights starts the next round. When the network scores a
 text, its state runs on from window to window up to the end.
 """
 
@@ -31,10 +31,10 @@ CLASS_WORDS = 64  # words of a class at most
 GROUPS = 8
 HEAD = 1 << 17  # words whose counts go to every task; the counts of all others are joined
 HIDDEN = 24
-WINDOW, ROUNDS, RATE = 20, 3, 0.01
-SMALL = 10_000_000  # tokens up to which every round reads all texts; of more, each round reads another part
+WINDOW, ROUNDS, RATE = 20, 3, 0.01  # each round reads another part of the texts
+LONG_SLICE = 1 << 21  # bytes of text that are split into words together
 TASK_TOKENS = 200_000  # tokens that are worth a task of their own
-STREAMS = 256  # texts that are read side by side at most
+STREAMS = 512  # texts that are read side by side at most
 STATES = 1 << 15  # states that are scored together
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
@@ -53,11 +53,16 @@ class Vocabulary:
     def end(self) -> int:
         return len(self.hashes) + self.spelling.shape[1]
 
-    def of(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return groups
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.numbers[at], groups + len(self.hashes))
+    def of(self, data: np.ndarray, hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Numbers of the words with these hashes and places in `data`; only words without weights need their group."""
+        found, rare = np.empty(len(hashes), np.int64), np.ones(len(hashes), bool)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            found, rare = self.numbers[at], self.hashes[at] != hashes
+        _, first, which = np.unique(hashes[rare], return_index=True, return_inverse=True)
+        groups = spelling_groups_of_words(data, start[rare][first], stop[rare][first], self.spelling)
+        found[rare] = groups[which] + len(self.hashes)
+        return found
 
 
 def byte_pairs(data: np.ndarray) -> np.ndarray:
@@ -135,81 +140,87 @@ class GatedNetwork:
         self.square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         self.steps = 0
 
-    def step(self, state: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def step(self, state: np.ndarray, drive: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The next state of each text. Texts are columns here, and so are the weights `back`: gates lie together."""
         h = self.hidden
-        past = state @ self.weights["back"]
-        gates = _sigmoid(drive[:, : 2 * h] + past[:, : 2 * h])
-        keep, use = gates[:, :h], gates[:, h:]
-        new = np.tanh(drive[:, 2 * h :] + use * past[:, 2 * h :])
-        return new + keep * (state - new), (state, keep, use, new, past[:, 2 * h :])
+        past = back @ state
+        gates = _sigmoid(drive[: 2 * h] + past[: 2 * h])
+        keep, use = gates[:h], gates[h:]
+        new = np.tanh(drive[2 * h :] + use * past[2 * h :])
+        return new + keep * (state - new), (state, keep, use, new, past[2 * h :])
 
     def log_chances(self, states: np.ndarray, wanted: np.ndarray, grad: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Log chance of each wanted word after its state. With `grad`, the slopes of the mean loss are added there, and
         those of the states are returned."""
-        w, of = self.weights, self.classes[wanted]
-        behind = np.zeros_like(states)
+        w, part = self.weights, 1 / max(len(wanted), 1)
 
         def chosen(states: np.ndarray, out: np.ndarray, bias: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """Log chance of the outcome `at` of a softmax, and the slopes of the loss at its inputs."""
-            raw = states @ out + bias
-            raw -= raw.max(axis=1, keepdims=True)
-            rows, power = np.arange(len(at)), np.exp(raw)
-            total = power.sum(axis=1)
-            logs = raw[rows, at] - np.log(total)
+            power, rows = states @ out, np.arange(len(at))
+            power += bias
+            power -= power.max(axis=1, keepdims=True)
+            logs = power[rows, at]
+            np.exp(power, out=power)
+            total = power @ np.ones(power.shape[1], power.dtype)
             if grad is not None:
-                power /= total[:, None]
-                power[rows, at] -= 1
-                power /= len(wanted)
-            return logs, power
-
-        found, error = chosen(states, w["out"], w["bias"], of)
+                power *= (part / total)[:, None]
+                power[rows, at] -= part
+            return logs - np.log(total), power
+
+        order = np.argsort(self.classes[wanted], kind="stable")
+        states, wanted = states[order], wanted[order]
+        of = self.classes[wanted]
+        logs, error = chosen(states, w["out"], w["bias"], of)
+        behind = np.zeros_like(states)
         if grad is not None:
             grad["out"] += states.T @ error
             grad["bias"] += error.sum(axis=0)
-            behind += error @ w["out"].T
-        order = np.argsort(of, kind="stable")
-        bounds = np.searchsorted(of[order], np.arange(len(self.edges)))
+            np.matmul(error, w["out"].T, out=behind)
+        bounds = np.searchsorted(of, np.arange(len(self.edges)))
         for c in np.flatnonzero(np.diff(bounds)):
-            rows, part = order[bounds[c] : bounds[c + 1]], slice(self.edges[c], self.edges[c + 1])
-            here = states[rows]
-            logs, error = chosen(here, w["word_out"][part].T, w["word_bias"][part], wanted[rows] - self.edges[c])
-            found[rows] += logs
+            rows, words = slice(bounds[c], bounds[c + 1]), slice(self.edges[c], self.edges[c + 1])
+            more, error = chosen(states[rows], w["word_out"][words].T, w["word_bias"][words], wanted[rows] - self.edges[c])
+            logs[rows] += more
             if grad is not None:
-                grad["word_out"][part] += error.T @ here
-                grad["word_bias"][part] += error.sum(axis=0)
-                behind[rows] += error @ w["word_out"][part]
-        return found, behind
+                grad["word_out"][words] += error.T @ states[rows]
+                grad["word_bias"][words] += error.sum(axis=0)
+                behind[rows] += error @ w["word_out"][words]
+        found, slopes = np.empty_like(logs), np.empty_like(behind)
+        found[order], slopes[order] = logs, behind
+        return found, slopes
 
     def slopes(self, state: np.ndarray, given: np.ndarray, wanted: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray, float]:
         """Gradients over one window (steps by streams), the state after it, and the mean loss."""
         w, h = self.weights, self.hidden
         inputs = w["embed"][given]
-        drive, runs_on = inputs @ w["into"], (given != self.start)[:, :, None]
-        states, trail = np.empty_like(inputs), []
+        drive = np.ascontiguousarray((inputs.reshape(-1, h) @ w["into"]).reshape(*given.shape, 3 * h).transpose(0, 2, 1))
+        runs_on, back = given != self.start, w["back"].T.copy()
+        state, trail = np.ascontiguousarray(state.T), []
+        states = np.empty((len(given), *state.shape), inputs.dtype)
         for t in range(len(given)):
-            state, held = self.step(state * runs_on[t], drive[t])
+            state, held = self.step(state * runs_on[t], drive[t], back)
             states[t] = state
             trail.append(held)
         grad = {k: np.zeros_like(v) for k, v in w.items()}
-        logs, up_all = self.log_chances(states.reshape(-1, h), wanted.reshape(-1), grad)
-        up_all = up_all.reshape(states.shape)
+        logs, up_all = self.log_chances(states.transpose(0, 2, 1).reshape(-1, h), wanted.reshape(-1), grad)
+        up_all = np.ascontiguousarray(up_all.reshape(*given.shape, h).transpose(0, 2, 1))
         behind, d_drive = np.zeros_like(state), np.empty_like(drive)
         for t in range(len(given) - 1, -1, -1):
             before, keep, use, new, past = trail[t]
             up = behind + up_all[t]
-            d_keep = up * (before - new) * keep * (1 - keep)
             d_new = up * (1 - keep) * (1 - new * new)
-            d_drive[t] = np.concatenate([d_keep, d_new * past * use * (1 - use), d_new], axis=1)
-            d_past = d_drive[t].copy()
-            d_past[:, 2 * h :] *= use
-            grad["back"] += before.T @ d_past
-            behind = (up * keep + d_past @ w["back"].T) * runs_on[t]
-        flat = d_drive.reshape(-1, 3 * h)
+            d_drive[t, :h] = up * (before - new) * keep * (1 - keep)
+            d_drive[t, h : 2 * h] = d_new * past * use * (1 - use)
+            d_drive[t, 2 * h :] = d_new
+            d_past = np.concatenate([d_drive[t, : 2 * h], d_new * use])
+            grad["back"] += before @ d_past.T
+            behind = (up * keep + w["back"] @ d_past) * runs_on[t]
+        flat, given = d_drive.transpose(0, 2, 1).reshape(-1, 3 * h), given.reshape(-1)
         grad["into"] += inputs.reshape(-1, h).T @ flat
-        order = np.argsort(given.reshape(-1), kind="stable")
-        seen, first = np.unique(given.reshape(-1)[order], return_index=True)
-        grad["embed"][seen] = np.add.reduceat((flat @ w["into"].T)[order], first, axis=0)
-        return grad, state, -float(logs.mean())
+        order = np.argsort(given, kind="stable")
+        first = np.flatnonzero(np.diff(given[order], prepend=-1))
+        grad["embed"][given[order[first]]] = np.add.reduceat((flat @ w["into"].T)[order], first, axis=0)
+        return grad, state.T, -float(logs.mean())
 
     def learn(self, tokens: np.ndarray, streams: int = STREAMS, rate: float = RATE) -> float:
         """One pass over texts laid end to end, each with its end token; returns the mean loss."""
@@ -238,20 +249,21 @@ class GatedNetwork:
         order = np.argsort(-size, kind="stable")
         first, size = bounds[:-1][order], size[order]
         total = np.zeros(len(order))
-        state = np.zeros((len(order), self.hidden), np.float32)
-        drives = self.weights["embed"] @ self.weights["into"]
+        state = np.zeros((self.hidden, len(order)), np.float32)
+        back = self.weights["back"].T.copy()
+        drives = (self.weights["embed"] @ self.weights["into"]).T.copy()
         given = np.full(len(order), self.start)
         active = np.searchsorted(-size, -np.arange(1, size[0] + 1), "right") if len(size) else []
         states, wanted, held = [], [], 0
         for t, n in enumerate(active):
-            state, _ = self.step(state[:n], drives[given[:n]])
+            state, _ = self.step(state[:, :n], drives.take(given[:n], axis=1), back)
             given = tokens[first[:n] + t]
             states.append(state)
             wanted.append(given)
             held += n
             if held >= STATES or t == len(active) - 1:
                 text = np.concatenate([np.arange(len(x)) for x in wanted])
-                logs, _ = self.log_chances(np.concatenate(states), np.concatenate(wanted))
+                logs, _ = self.log_chances(np.concatenate(states, axis=1).T, np.concatenate(wanted))
                 total += np.bincount(text, logs, len(total))
                 states, wanted, held = [], [], 0
         out = np.empty(len(order))
@@ -262,30 +274,24 @@ class GatedNetwork:
 def _counted(batches: Iterator[pa.RecordBatch], spelling: object) -> Iterator[pa.RecordBatch]:
     power = Powers()
     for batch in batches:
-        hashes, groups = [], []
-        for _, data, offsets in slices(batch.column("text")):
-            found, start, _, _ = words(data, offsets, power)
-            hashes.append(found)
-            groups.append(spelling_groups_of_words(data, start, spelling.value))
-        if not hashes:
-            continue
-        hashes, groups = np.concatenate(hashes), np.concatenate(groups)
-        hashes, at, counts = np.unique(hashes, return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array(groups[at].astype(np.int32)), pa.array(counts)], ["word", "group", "n"]
-        )
-
-
-def spelling_groups_of_words(data: np.ndarray, start: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-    """Groups of words with the white space behind them read as one blank, so that a word has one group everywhere."""
-    if not len(start):
-        return np.empty(0, np.int64)
-    scores = spelling[byte_pairs(data)]
-    blank = np.isin(data, np.array([0x20, *range(0x09, 0x0E)], np.uint8))
-    last = np.r_[blank[1:], True] & ~blank
-    scores[last] = 0
-    scores[blank] = 0
-    return np.add.reduceat(scores, start, axis=0).argmax(axis=1)
+        for _, data, offsets in slices(batch.column("text"), LONG_SLICE):
+            hashes, start, stop, _ = words(data, offsets, power)
+            hashes, at, counts = np.unique(hashes, return_index=True, return_counts=True)
+            groups = spelling_groups_of_words(data, start[at], stop[at], spelling.value)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(groups.astype(np.int32)), pa.array(counts)], ["word", "group", "n"])
+
+
+def spelling_groups_of_words(data: np.ndarray, start: np.ndarray, stop: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+    """The group whose pairs of bytes fit each word best; words of one byte are in the first."""
+    groups = np.zeros(len(start), np.int64)
+    longer = np.flatnonzero(stop - start > 1)
+    if len(longer):
+        size = stop[longer] - start[longer] - 1
+        first = np.cumsum(size) - size
+        at = np.arange(size.sum()) + np.repeat(start[longer] - first, size)
+        pairs = _FOLD[data[at]] * 256 + _FOLD[data[at + 1]]
+        groups[longer] = np.add.reduceat(spelling[pairs], first, axis=0).argmax(axis=1)
+    return groups
 
 
 @dataclass
@@ -302,9 +308,9 @@ class Model:
 
 def _encoded(column: pa.Array, vocabulary: Vocabulary, power: Powers) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Word hashes, their numbers with the end of each text, and the bounds of the words."""
-    for _, data, offsets in slices(column, 1 << 21):
-        hashes, start, _, bounds = words(data, offsets, power)
-        found = vocabulary.of(hashes, spelling_groups_of_words(data, start, vocabulary.spelling))
+    for _, data, offsets in slices(column, LONG_SLICE):
+        hashes, start, stop, bounds = words(data, offsets, power)
+        found = vocabulary.of(data, hashes, start, stop)
         yield hashes, np.insert(found, bounds[1:], vocabulary.end), bounds
 
 
@@ -312,7 +318,7 @@ def _scored(batches: Iterator[pa.RecordBatch], shared: object) -> Iterator[pa.Re
     model, power = shared.value, Powers()
     end_value = np.log10(model.texts + 1)
     for batch in batches:
-        out = [[] for _ in range(5)]
+        out, texts = [[] for _ in range(4)], []
         for hashes, tokens, bounds in _encoded(batch.column("text"), model.vocabulary, power):
             at = np.minimum(np.searchsorted(model.head, hashes), max(len(model.head) - 1, 0))
             known = model.head[at] == hashes if len(model.head) else np.zeros(len(hashes), bool)
@@ -322,9 +328,11 @@ def _scored(batches: Iterator[pa.RecordBatch], shared: object) -> Iterator[pa.Re
             out[0].append(np.diff(ends))
             out[1].append(summed(known, bounds) + (model.texts > 0))
             out[2].append(summed(np.log10(counts + 1), bounds) + end_value)
-            out[3].append(model.network.score(tokens, ends) / np.log(10))
-            out[4].append(summed(model.log_sizes[tokens], ends))
-        n, known, counts, chances, sizes = (np.concatenate(x) if x else np.empty(0) for x in out)
+            out[3].append(summed(model.log_sizes[tokens], ends))
+            texts.append(tokens.astype(np.int32))
+        n, known, counts, sizes = (np.concatenate(x) if x else np.empty(0, np.int64) for x in out)
+        # All texts of a batch run side by side, so that few steps are spent on the longest alone.
+        chances = model.network.score(np.concatenate(texts), np.r_[0, np.cumsum(n)]) / np.log(10) if texts else np.empty(0)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("key"), pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(counts), pa.array(chances - sizes)],
             ["doc_id", "key", "n_tokens", "head_known", "head_value", "class_score"],
@@ -388,9 +396,9 @@ def train_network(training: DataFrame, vocabulary: Vocabulary, network: GatedNet
     context = training.sparkSession.sparkContext
     tasks = min(context.defaultParallelism, tokens // TASK_TOKENS + 1)
     for k in range(ROUNDS):
-        part = training if tokens <= SMALL else training.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == k)
+        part = training.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == k)
         shared = context.broadcast((vocabulary, network))
-        streams = int(np.clip(tokens // tasks // 10_000, 16, STREAMS))
+        streams = int(np.clip(tokens // tasks // 10_000, 4, STREAMS))
         rate = RATE / (1 + k)
         total = summed(part, tasks, lambda batches: learned(batches, *shared.value, streams, rate))
         if not total[-1]:
