@@ -36,51 +36,84 @@ CLOSED_BY = {
 }
 CHROME_TAGS = {"nav", "footer", "aside", "header", "form", "menu", "dialog"}
 CONTENT_TAGS = {"article", "main"}
+CLOSERS = set().union(*CLOSED_BY.values())
 CHROME_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav\w*|newsletter|notice|"
-    r"pagination|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
+    r"pagination|popup|promo\w*|related(?=$|\s|[_-](?:articles?|content|items?|links?|news|pages?|posts?|products?|reading|stories|topics))|replies|reply|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
 _LAYOUT_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S*")  # say what else is on the page, not what the element is
+_HEADER_NAMES = re.compile(r"(?:(?<=[\s_-])|^)header(?=$|[\s_-])")  # inside an article, they hold its title
 UNNAMED_TAGS = {"html", "body", "main", "article"}  # hold the article, whatever they are called
 #: Log odds of content: where the block stands counts most, its own shape decides where the page says nothing.
-WEIGHTS = {"bias": -0.6, "in_content": 3.0, "in_chrome": -9.0, "in_list": -0.4, "paragraph": 0.8, "heading": 0.6, "length": 0.35, "links": -3.5, "stops": 0.8}
+WEIGHTS = {"bias": -0.6, "in_content": 3.0, "in_chrome": -9.0, "in_list": 0.8, "paragraph": 0.8, "heading": 0.6, "length": 0.35, "links": -3.5, "links_in_content": -1.5, "stops": 0.8}
 ADJACENT, NEAR = 0.15, 0.6
 SCALE = 1000
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# A quote only opens a value behind an equals sign. What breaks off lasts to the end of the page, so nothing is read twice.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.DOTALL
+)
+_NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+
+
+class Element:
+    """An open element. It knows what its ancestors say about its text, so that no text looks at all of them."""
+
+    __slots__ = ("article", "block", "chrome", "content", "form", "linked", "number", "parent", "silent", "tag")
+
+    def __init__(self, tag: str, above: Element | None = None, names: str = "", number: int = 0) -> None:
+        self.tag, self.number = tag, number
+        self.linked = tag == "a" or (above is not None and above.linked)
+        self.silent = tag in SILENT or (above is not None and above.silent)
+        self.parent = above.block if above else None
+        if above and tag in INLINE:
+            self.block = above.block
+            return
+        self.block, outer = self, self.parent
+        self.article = tag == "article" or (outer is not None and outer.article)
+        self.content = (tag in CONTENT_TAGS) + (outer.content if outer else 0)  # how many of these elements are around
+        self.form = self if tag == "form" else outer and outer.form
+        names = _LAYOUT_NAMES.sub(" ", names)
+        if self.article:
+            names = _HEADER_NAMES.sub(" ", names)
+        named = tag not in UNNAMED_TAGS and bool(CHROME_NAMES.search(names))
+        own = tag != "form" and (named or (tag in CHROME_TAGS and not (tag == "header" and self.article)))
+        self.chrome = own or (outer is not None and outer.chrome)  # forms are judged when the whole page is known
 
 
 class Block:
-    """The text between two block boundaries, and the elements around it."""
-
-    __slots__ = ("linked", "parts", "path")
+    """The text between two block boundaries, and the element around it."""
 
-    def __init__(self, path: tuple) -> None:
-        self.path, self.parts, self.linked = path, [], 0
+    __slots__ = ("element", "in_chrome", "linked", "parts", "text")
 
-    def text(self) -> str:
-        return " ".join(html.unescape("".join(self.parts)).split())
+    def __init__(self, element: Element) -> None:
+        self.element, self.in_chrome, self.parts, self.linked, self.text = element, element.chrome, [], 0, ""
 
 
-def page_blocks(page: str) -> list[tuple[str, tuple, float]]:
-    """Text, enclosing elements as (tag, is chrome, number), and share of linked characters of each block, in page order.
+def page_blocks(page: str) -> list[Block]:
+    """The blocks with text, in page order; `linked` is the share of their characters inside links.
 
     Markup that breaks off, unclosed elements and unknown tags are read as browsers do. Scripts and styles have no text.
     """
-    path: tuple = ()
-    blocks, now = [], Block(path)
-    at, number, links = 0, 0, 0
+    path = [Element("")]
+    opened: Counter[str] = Counter()
+    blocks, now = [], Block(path[0])
+    at, number = 0, 0
 
     def add(raw: str) -> None:
-        if raw and not any(x[0] in SILENT for x in path):
+        if raw and not path[-1].silent:
             now.parts.append(raw)
-            now.linked += len(raw) if links else 0
+            now.linked += len(raw) if path[-1].linked else 0
 
     def cut() -> None:
         nonlocal now
         if now.parts:
             blocks.append(now)
-        now = Block(tuple(x for x in path if x[0] not in INLINE))
+        now = Block(path[-1].block)
+
+    def close(k: int) -> None:
+        """Close the element at this place of the path and all inside it."""
+        opened.subtract(x.tag for x in path[k:])
+        del path[k:]
 
     while at < len(page):
         found = _TOKEN.search(page, at)
@@ -92,72 +125,71 @@ def page_blocks(page: str) -> list[tuple[str, tuple, float]]:
             continue
         tag = found[2].lower()
         if found[1]:
-            places = [k for k, x in enumerate(path) if x[0] == tag]
-            if places:
-                path = path[: places[-1]]
-                links = sum(x[0] == "a" for x in path)
+            if opened[tag] > 0:
+                close(next(k for k in range(len(path) - 1, 0, -1) if path[k].tag == tag))
             if tag not in INLINE:
                 cut()
             continue
-        for k in range(len(path) - 1, -1, -1):
-            if tag in CLOSED_BY.get(path[k][0], ()):
-                path = path[:k]
+        for k in range(len(path) - 1, 0, -1) if tag in CLOSERS else ():
+            if tag in CLOSED_BY.get(path[k].tag, ()):
+                close(k)
                 break
-            if path[k][0] not in INLINE and path[k][0] not in CLOSED_BY:
+            if path[k].tag not in INLINE and path[k].tag not in CLOSED_BY:
                 break
-        if tag not in VOID and not found[3].rstrip().endswith("/"):
-            names = " ".join("".join(x) for x in _NAMED.findall(found[3])).lower()
+        attributes = found[3].rstrip()
+        alone = attributes.endswith("/") and attributes[-2:-1] in ("", " ", "\n", "\t", '"', "'")  # not a value's own last stroke
+        if tag in RAW:
+            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+            at = end.end() if end else len(page)
+        elif tag not in VOID and not alone and not (tag == "form" and path[-1].block.form):
             number += 1
-            named = bool(names) and tag not in UNNAMED_TAGS and bool(CHROME_NAMES.search(_LAYOUT_NAMES.sub(" ", names)))
-            path = (*path, (tag, tag in CHROME_TAGS or named, number))
-            links += tag == "a"
+            path.append(Element(tag, path[-1], " ".join("".join(x) for x in _NAMED.findall(attributes)).lower(), number))
+            opened[tag] += 1
         if tag == "br":
             add(" ")
         elif tag not in INLINE:
             cut()
-        if tag in RAW:
-            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-            at, path = (end.end(), path[:-1]) if end else (len(page), path)
-            cut()
     cut()
-    out = []
     for block in blocks:
-        if text := block.text():
-            out.append((text, block.path, min(1.0, block.linked / sum(map(len, block.parts)))))
-    around = wrapping_forms(out)
-    return [(text, tuple((x[0], x[1] and x[2] not in around, x[2]) for x in path), linked) for text, path, linked in out] if around else out
+        block.text = " ".join(html.unescape("".join(block.parts)).split())
+        block.linked /= max(sum(map(len, block.parts)), 1)
+    blocks = [x for x in blocks if x.text]
+    around = wrapping_forms(blocks)
+    for block in blocks:
+        form = block.element.form
+        block.in_chrome |= form is not None and form.number not in around
+    return blocks
 
 
-def wrapping_forms(blocks: list[tuple[str, tuple, float]]) -> set[int]:
+def wrapping_forms(blocks: list[Block]) -> set[int]:
     """Numbers of the forms around the article: those with an article element inside, or with paragraphs and most of the page's text."""
     around, told, sizes, total = set(), set(), Counter(), 0
-    for text, path, _ in blocks:
-        forms = [k for k, x in enumerate(path) if x[0] == "form"]
-        if any(x[1] and x[0] != "form" for x in path):
+    for block in blocks:
+        if block.in_chrome:
             continue
-        around.update(path[k][2] for k in forms if any(x[0] in CONTENT_TAGS for x in path[k + 1 :]))
-        total += len(text)
-        outer = [path[k][2] for k in forms if not any(x[0] in CONTENT_TAGS for x in path[:k])]
-        sizes.update(dict.fromkeys(outer, len(text)))
-        if path and path[-1][0] in {"p", "blockquote", "pre"}:
-            told.update(outer)
+        total += len(block.text)
+        form = block.element.form
+        if form and block.element.content > form.content:
+            around.add(form.number)
+        if form and not form.content:
+            sizes[form.number] += len(block.text)
+            if block.element.tag in {"p", "blockquote", "pre"}:
+                told.add(form.number)
     return around | {number for number in told if 2 * sizes[number] > total}
 
 
-def content_odds(text: str, path: tuple, linked: float) -> float:
-    tags = {x[0] for x in path}
-    chrome = any(x[1] for x in path)
-    own = path[-1][0] if path else ""
+def content_odds(block: Block) -> float:
+    own, inside = block.element.tag, block.element.content > 0
     return (
         WEIGHTS["bias"]
-        + WEIGHTS["in_content"] * bool(tags & CONTENT_TAGS)
-        + WEIGHTS["in_chrome"] * chrome
+        + WEIGHTS["in_content"] * inside
+        + WEIGHTS["in_chrome"] * block.in_chrome
         + WEIGHTS["in_list"] * (own in {"li", "td", "th", "dt", "dd"})
         + WEIGHTS["paragraph"] * (own in {"p", "blockquote", "pre"})
         + WEIGHTS["heading"] * (own in {"h1", "h2", "h3", "h4", "h5", "h6"})
-        + WEIGHTS["length"] * log1p(len(text) / 20)
-        + WEIGHTS["links"] * linked
-        + WEIGHTS["stops"] * bool(re.search(r"[.!?:]$", text))
+        + WEIGHTS["length"] * log1p(len(block.text) / 20)
+        + WEIGHTS["links_in_content" if inside else "links"] * block.linked
+        + WEIGHTS["stops"] * bool(re.search(r"[.!?:]$", block.text))
     )
 
 
@@ -219,15 +251,15 @@ def minimum_cut(to_source: list[int], to_sink: list[int], edges: list[tuple[int,
             a = to[e]
 
 
-def label_blocks(blocks: list[tuple[str, tuple, float]]) -> list[bool]:
+def label_blocks(blocks: list[Block]) -> list[bool]:
     """True for the blocks that the minimum cut leaves with the content."""
     content, other, edges = [], [], []
     last: dict[int, int] = {}
-    for k, (text, path, linked) in enumerate(blocks):
-        chance = 1 / (1 + exp(-content_odds(text, path, linked)))
+    for k, block in enumerate(blocks):
+        chance = 1 / (1 + exp(-content_odds(block)))
         content.append(round(SCALE * -log1p(-min(chance, 0.9999))))
         other.append(round(SCALE * -log1p(-min(1 - chance, 0.9999))))
-        parent = path[-2][2] if len(path) > 1 else 0
+        parent = block.element.parent.number if block.element.parent else 0
         if k:
             edges.append((k - 1, k, round(SCALE * ADJACENT)))
         if parent in last:
@@ -238,7 +270,7 @@ def label_blocks(blocks: list[tuple[str, tuple, float]]) -> list[bool]:
 
 def main_text(page: str) -> str:
     blocks = page_blocks(page)
-    return "\n".join(block[0] for block, keep in zip(blocks, label_blocks(blocks), strict=True) if keep)
+    return "\n".join(block.text for block, keep in zip(blocks, label_blocks(blocks), strict=True) if keep)
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

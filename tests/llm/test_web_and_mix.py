@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from itertools import product
 
 import pytest
@@ -35,6 +36,28 @@ def test_wrappers_do_not_hide_the_article(layout):
     assert main_text(plain) == "Title\nA paragraph of some length that tells the story."
 
 
+@pytest.mark.parametrize(
+    ("page", "wanted"),
+    [
+        ("<article><p title=don't>It isn't lost.</p><p>Nor is this.</p></article>", "It isn't lost.\nNor is this."),
+        ("<nav><a href=/x/>Menu</a></nav><div><h2>What to pack</h2><p>Take these along:</p><ul><li>Warm socks<li>A map</ul></div>", "What to pack\nTake these along:\nWarm socks\nA map"),
+        ("<article><p>Read on.</p><ul><li><a href=1>First source</a></li><li><a href=2>Second source</a></li></ul></article>", "Read on.\nFirst source\nSecond source"),
+        ("<main><section class='related-work'><h2>Related work</h2><p>Others did it too.</p></section><div class='related-posts'><p>More posts.</p></div></main>", "Related work\nOthers did it too."),
+        ("<header><p>The site.</p></header><article><header class='entry-header'><h1>Title</h1></header><p>Text.</p></article>", "Title\nText."),
+        ("<article><p>Whole.</p></article><a href='cut off", "Whole."),
+    ],
+)
+def test_ordinary_markup_keeps_the_whole_article(page, wanted):
+    assert main_text(page) == wanted
+
+
+@pytest.mark.parametrize("markup", ["<a ", "<div>", "<b>", "<div>x", "<!", "</p>", "<p><b>", '<a x="'])
+def test_broken_markup_takes_linear_time(markup):
+    started = time.process_time()
+    main_text(markup * (1_000_000 // len(markup)))
+    assert time.process_time() - started < 10
+
+
 def test_cut_is_the_cheapest_of_all_labellings():
     content, other = [5, 1, 4, 0, 3], [1, 4, 3, 2, 3]
     edges = [(0, 1, 2), (1, 2, 3), (2, 3, 1), (3, 4, 2), (0, 4, 1)]
