@@ -37,6 +37,17 @@ def test_likelihoods_by_transforms_equal_the_filter(order):
         assert np.allclose(A.logliks(series, a, b), by_filter, rtol=1e-8)
 
 
+def test_blocks_of_the_inverse_filter_equal_a_loop():
+    rng = np.random.default_rng(5)
+    z, b = rng.normal(size=(3, 50)), rng.uniform(-0.3, 0.3, (3, 3))
+    expected = np.zeros((3, 53))
+    for t in range(50):
+        expected[:, t + 3] = z[:, t] - (b[:, ::-1] * expected[:, t: t + 3]).sum(axis=1)
+    found, first = A.unfiltered(z, b)
+    assert np.allclose(found, expected[:, 3:])
+    assert np.allclose([np.convolve(x, h)[:50] for x, h in zip(z, first)], found)
+
+
 def test_forecast_errors_equal_those_of_a_dense_normal():
     """Two differencings and a short series: the errors follow from the joint covariance of past and future."""
     order = A.Order(p=1, q=1, sd=1, d=1, period=4)
