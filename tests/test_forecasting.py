@@ -48,6 +48,18 @@ def test_blocks_of_the_inverse_filter_equal_a_loop():
     assert np.allclose([np.convolve(x, h)[:50] for x, h in zip(z, first)], found)
 
 
+def test_search_asks_once_for_each_full_step():
+    calls = []
+
+    def bowl(x):
+        calls.append(len(x))
+        return np.cosh(x - 0.3).sum(axis=1)
+
+    found, _, converged = A.bfgs(bowl, np.zeros(2))
+    assert converged and np.allclose(found, 0.3, atol=1e-5)
+    assert set(calls) == {5}  # the point itself and two shifts of each parameter
+
+
 def test_forecast_errors_equal_those_of_a_dense_normal():
     """Two differencings and a short series: the errors follow from the joint covariance of past and future."""
     order = A.Order(p=1, q=1, sd=1, d=1, period=4)
