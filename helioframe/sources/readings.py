@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from helioframe.functions.calendar import timestamp_from_parts
+from helioframe.operators.ordered import month_block
 from helioframe.session import scratch_path
 from helioframe.sources.tables import read_table
 from helioframe.sources.versioned import VersionedTable
@@ -51,18 +52,20 @@ def invalid_time_rows(readings: DataFrame) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys=KEY, order=("ingested_at", "reading_id")) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Each column is an aggregate of its own, so Spark drops the columns that a job does not use and never reads
-    them. Each map task keeps only its own latest row per key before the shuffle; exact repeats collapse on the way.
+    Rows are shuffled as they are and columns that a job does not use are never read.
     """
-    latest = F.struct(*order)
-    return rows.groupBy(*keys).agg(*[F.max_by(c, latest).alias(c) for c in rows.columns if c not in keys])
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
+    return rows.withColumn("_nth", F.row_number().over(newest_first)).where("_nth = 1").drop("_nth")
 
 
 def current_readings_from(readings: DataFrame) -> DataFrame:
-    """Current readings of a feed DataFrame: valid time, one row per sensor and time, latest correction wins."""
-    valid = with_reading_time(readings).where(F.col("ts").isNotNull())
-    cols = [c for c in CURRENT_COLUMNS]
-    return latest_per_key(valid.select(*cols)).select(*cols)
+    """Current readings of a feed DataFrame: valid time, one row per sensor and time, latest correction wins.
+
+    Rows are dealt by sensor and month, so features that look back within these blocks need no further shuffle.
+    """
+    valid = with_reading_time(readings).where(F.col("ts").isNotNull()).select(*CURRENT_COLUMNS)
+    month = month_block("ts")
+    return latest_per_key(valid.repartition("sensor_id", month), ("sensor_id", month, "ts"))
 
 
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
