@@ -22,7 +22,7 @@ from helioframe.operators import profiling as P
 from helioframe.operators import scaling as Sc
 from helioframe.plans.readings_features import ROWS_BY_TIME, rolling_sql
 from helioframe.plans.readings_sql import nn, with_current
-from helioframe.session import scratch_path
+from helioframe.session import scratch_path, written
 from helioframe.sources.readings import CURRENT_COLUMNS, NUMERIC_COLUMNS, current_readings
 from helioframe.sources.tables import read_table
 
@@ -100,15 +100,18 @@ SENSOR_FEATURES_SQL = with_current("SELECT " + ", ".join([
 
 
 def prepare_readings(current: DataFrame, sites: DataFrame) -> DataFrame:
-    """Cleaned, encoded, featurized and scaled readings (see the module notes for the order of steps)."""
-    dense = P.drop_sparse_columns(current, SPARSE_THRESHOLD)
+    """Cleaned, encoded, featurized and scaled readings (see the module notes for the order of steps).
+
+    The current readings and the complete rows are written once, as several steps read each of them.
+    """
+    dense = P.drop_sparse_columns(written(current, "preparation-readings"), SPARSE_THRESHOLD)
     good = dense.where(F.col("fill_flag") == 0).drop("fill_flag") if "fill_flag" in dense.columns else dense
     measured = [c for c in NUMERIC_COLUMNS if c in good.columns and c != "cloud_type"]
     varied = P.drop_low_variance(good, measured, LOW_VARIANCE)
     encoded = X.one_hot(varied, "cloud_type") if "cloud_type" in varied.columns else varied
     featured = add_sensor_features(encoded.drop("ingested_at"))
     located = featured.join(sites.select("site_id", "site_name", "latitude", "longitude", "elevation_m"), "site_id", "left")
-    complete = located.na.drop("any")
+    complete = written(located.na.drop("any"), "preparation-features")
     scaled_cols = [c for c in NUMERIC_COLUMNS if c in complete.columns and c != "cloud_type"]
     with_mm = Sc.minmax_scale(complete, scaled_cols, suffix="_mm")
     return Sc.zscore_scale(with_mm, scaled_cols, suffix="_z")
@@ -121,7 +124,6 @@ def sensor_preparation(spark: SparkSession, data_dir: str, output_path: str | No
     """
     prepared = prepare_readings(current_readings(spark, data_dir), read_table(spark, data_dir, "sites"))
     path = output_path or scratch_path(spark, "sensor-preparation")
-    # Rows are spread by site and day, so a site holding a large share of the readings is written by many tasks.
-    (prepared.repartition("site_id", F.to_date("ts"))
-     .write.mode("overwrite").partitionBy("site_id").parquet(path))
+    # Rows lie by sensor and month, so a site holding a large share of the readings is written by many tasks.
+    prepared.write.mode("overwrite").partitionBy("site_id").parquet(path)
     return spark.read.schema(prepared.schema).parquet(path).select(*prepared.columns)

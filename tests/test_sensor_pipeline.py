@@ -1,9 +1,11 @@
 """One-pass sensor features against DuckDB, and the preparation pipeline's written table."""
 
 import os
+import re
 
 import pandas as pd
 
+from helioframe.operators.ordered import month_block, with_positions
 from helioframe.plans import sensor_pipeline as L
 from helioframe.sources.readings import current_readings
 from helioframe.sources.tables import read_table
@@ -16,6 +18,18 @@ def test_features_match_sql(spark, sf001):
     check_against_sql(out, sf001, L.SENSOR_FEATURES_SQL, ["sensor_id", "ts"])
 
 
+def test_look_back_blocks_need_no_second_shuffle(spark, sf001):
+    numbered = with_positions(current_readings(spark, sf001), ["sensor_id"], ["ts"], month_block("ts"))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+    assert not re.search(r"Exchange hashpartitioning\(sensor_id#\d+L?, _blk", plan)
+
+
+def test_scaling_reads_written_features(spark, sf001):
+    prepared = L.prepare_readings(current_readings(spark, sf001), read_table(spark, sf001, "sites"))
+    assert "lag(" not in prepared._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_preparation_round_trip(spark, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     path = str(tmp_path / "prepared")
