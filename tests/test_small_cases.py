@@ -8,7 +8,9 @@ import math
 from datetime import datetime
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from helioframe.operators import profiling as P
 from helioframe.operators.diagnostics import adf_test
 from helioframe.operators.evaluation import mape
 from helioframe.operators.summaries import hourly_profile, season_coverage
@@ -56,3 +58,13 @@ def test_a_job_reads_only_the_measurements_it_uses(spark, sf0001):
     scans = [line for line in out.getvalue().splitlines() if "ReadSchema" in line]
     assert scans
     assert all("ghi" in line and not any(c in line for c in ("dni", "temperature", "wind_speed", "snow_depth")) for line in scans)
+
+
+def test_rows_with_equal_hashes_are_compared_as_a_whole(spark):
+    # A null leaves a row's hash as it was, so the first two rows have the same one.
+    rows = [(None, 5, 1.0), (5, None, 1.0), (5, None, 1.0), (None, None, float("nan")), (None, None, float("nan")), (7, 7, 0.0), (7, 7, -0.0)]
+    df = spark.createDataFrame(rows, "a int, b int, v double")
+    assert df.select(F.xxhash64("a", "b", "v")).distinct().count() == 3
+    got = P.duplicate_count(df, "t", ["a"]).first()
+    assert (got["rows"], got["duplicate_rows"], got["key_repeats"]) == (7, 3, 4)
+    assert P.duplicate_count(df.limit(0), "t", ["a"]).first()["rows"] == 0
