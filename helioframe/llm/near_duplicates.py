@@ -27,7 +27,7 @@ HASHES = 128
 BANDS, ROWS = 80, 8  # bands overlap; a pair right at the threshold shares none with a chance of about 1e-4, at 85 % of 1e-6
 BATCH = 16
 HEAD_ROUNDS = 3
-DRAWS = 8  # bands that share a draw mostly agree on the head, so a node of a large group meets few heads, not one a band
+TRIES = 4  # heads with which a node is compared in a round at most
 PAIRS_PER_BATCH = 256  # pairs of full shingle sets that a task holds at once
 MISS = 1e-6
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -112,10 +112,13 @@ def fewest_matches(similarity: int = SIMILARITY, miss: float = MISS) -> tuple[in
     return tuple(fewest_equal(n, similarity / 100, miss) for n in range(BATCH, HASHES + 1, BATCH))
 
 
+def _differing(other_1: str, other_2: str) -> Column:
+    return F.bit_count(F.col("bits_1").bitwiseXOR(F.col(other_1))) + F.bit_count(F.col("bits_2").bitwiseXOR(F.col(other_2)))
+
+
 def _alike(other_1: str, other_2: str, similarity: int) -> Column:
     """Whether enough bits of two sketches agree. Bits of different hashes agree half of the time."""
-    differ = F.bit_count(F.col("bits_1").bitwiseXOR(F.col(other_1))) + F.bit_count(F.col("bits_2").bitwiseXOR(F.col(other_2)))
-    return differ <= HASHES - fewest_equal(HASHES, (1 + similarity / 100) / 2, MISS)
+    return _differing(other_1, other_2) <= HASHES - fewest_equal(HASHES, (1 + similarity / 100) / 2, MISS)
 
 
 def _likely(batches: Iterator[pa.RecordBatch], bounds: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +208,21 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, n: int, simil
     return stored(checked, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(PAIRS_PER_BATCH)})
 
 
+def _nearest_heads(placed: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of nodes and heads to compare: at most `TRIES` for a node and, whatever their size, for any two groups.
+
+    The bands are dealt into as many lots. In each, a node takes the group with which it shares most bands, and of its heads
+    the one with the nearest sketch. Of these pairs the nearest stands for its two groups.
+    """
+    met = placed.where("group != head.group").where(_alike("head.bits_1", "head.bits_2", similarity))
+    near = F.struct(_differing("head.bits_1", "head.bits_2").alias("differing"), F.col("node").alias("a"), F.col("head.node").alias("b"))
+    lot = F.pmod("band", F.lit(TRIES)).alias("lot")
+    met = met.groupBy("node", "group", lot, F.col("head.group").alias("other")).agg(F.count("*").alias("bands"), F.min(near).alias("near"))
+    closest = met.groupBy("node", "group", "lot").agg(F.max_by(F.struct("other", "near"), F.struct("bands", -F.col("near.differing"), "other")).alias("of"))
+    pairs = closest.groupBy("lot", F.least("group", "of.other"), F.greatest("group", "of.other")).agg(F.min("of.near").alias("near"))
+    return pairs.select("near.a", "near.b")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """Per document row: the size of its shingle set, its group and whether it is the one that stays.
 
@@ -212,9 +230,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     are null or have no words have an empty set and link with nothing. A row without a doc_id joins the group of an
     equal text but starts no group. Repeated rows each get a result.
 
-    In each of `HEAD_ROUNDS` rounds, the nodes of a band are compared with one node drawn for that band. Each node has
-    many bands and so meets many others, which soon joins nearly all of a large group. What then still shares a band
-    across groups is compared where it shares a rare shingle, so that no link between different texts is lost.
+    In each of `HEAD_ROUNDS` rounds, every band has a head, and nodes are compared with a few heads of their bands. The
+    first heads are the nodes that share bands with most others: they lie in the middle of a large group and soon join
+    nearly all of it. Later heads are drawn anew for each band. What then still shares a band across groups is compared
+    where it shares a rare shingle, so that no link between different texts is lost.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     signed = stored(texts.mapInArrow(
@@ -227,21 +246,23 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         .dropDuplicates(["node"]).select("node", "signature", "bits_1", "bits_2")
     )
     bands = nodes.mapInArrow(_banded, "node long, band long")
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     bands = stored(bands.join(shared, "band"))
+    central = bands.groupBy("node").agg(F.sum("n").alias("weight"))
+    near = stored(nodes.join(central, "node").select("node", "bits_1", "bits_2", "weight"))
     groups = nodes.select("node", F.col("node").alias("component")).limit(0)
     for salt in range(HEAD_ROUNDS + 1):
-        named = nodes.join(groups, "node", "left").select("node", "bits_1", "bits_2", F.coalesce("component", "node").alias("group"))
-        placed = bands.join(named, "node")
+        named = near.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+        placed = bands.select("node", "band").join(named, "node")
+        draw = F.xxhash64(F.lit(salt), "band", "node") if salt else F.col("weight")
         mixed = placed.groupBy("band").agg(
-            F.min("group").alias("low"), F.max("group").alias("high"),
-            F.min(F.struct(F.xxhash64(F.lit(salt), F.pmod("band", F.lit(DRAWS)), "node").alias("draw"), "node", "group", "bits_1", "bits_2")).alias("head"),
+            F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct(draw.alias("draw"), "node", "group", "bits_1", "bits_2")).alias("head")
         ).where("low != high")
-        placed = stored(placed.join(mixed.select("band", "head"), "band"))
+        placed = stored(placed.drop("weight").join(mixed.select("band", "head"), "band"))
         if not placed.limit(1).count():
             break
         if salt < HEAD_ROUNDS:
-            pairs = placed.where("group != head.group").where(_alike("head.bits_1", "head.bits_2", similarity)).select(F.col("node").alias("a"), F.col("head.node").alias("b"))
+            pairs = _nearest_heads(placed, similarity)
         else:
             left = stored(placed.select("node", "group", "bits_1", "bits_2").distinct())
             pairs = rare_pairs(left, texts, shingle_words, similarity)

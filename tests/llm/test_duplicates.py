@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
+from helioframe.llm import near_duplicates
 from helioframe.llm.components import components
 from helioframe.llm.decontamination import drop_contaminated, find_contamination
 from helioframe.llm.near_duplicates import fewest_matches, keep_one_of_each_group, near_duplicate_groups, rare_pairs
@@ -43,6 +44,27 @@ def documents(spark):
     return spark.createDataFrame(rows, DOCUMENTS)
 
 
+def test_comparisons_grow_with_the_size_of_a_group_and_not_with_its_pairs(spark, monkeypatch):
+    draw, compared = random.Random(6), []
+    base = [f"w{draw.randrange(5000)}" for _ in range(150)]
+    texts = [" ".join(base)]
+    for k in range(400):  # most still reach the threshold with the first text, but seldom with each other
+        words = list(base)
+        for at in draw.sample(range(150), 1 + k % 5):
+            words[at] = f"new{k}"
+        texts.append(" ".join(words))
+    confirm = near_duplicates._confirm
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counted)
+    groups = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4)
+    assert groups.where("component_id = 0").count() > 300
+    assert sum(compared) < 5 * len(texts)
+
+
 @pytest.mark.parametrize(("n", "rounds"), [(4, 3), (5, 3), (4, 0)])
 def test_groups_equal_those_of_all_pairs(documents, monkeypatch, n, rounds):
     monkeypatch.setattr("helioframe.llm.near_duplicates.HEAD_ROUNDS", rounds)
