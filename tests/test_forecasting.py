@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,27 @@ def test_blocks_of_the_inverse_filter_equal_a_loop():
     assert np.allclose([np.convolve(x, h)[:50] for x, h in zip(z, first)], found)
 
 
+def test_series_fitted_side_by_side_equal_single_fits():
+    """Many series cost few calls of the likelihood, and neither lengths nor a broken neighbour change a fit."""
+    rng = np.random.default_rng(8)
+    series = [rng.normal(size=n).cumsum() for n in rng.integers(40, 60, 30)] + [np.full(50, np.nan)]
+    order, calls, likelihood = A.Order(p=1, d=1, q=1), [], A.logliks
+    single = [A.fit(y, order) for y in series]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(A, "logliks", lambda *args: calls.append(1) or likelihood(*args))
+        together = A.fit_many(series, order)
+    assert len(calls) < 200 and together[-1].status == "failed"
+    for one, other in zip(single[:-1], together):
+        assert one.status == other.status and math.isclose(one.loglik, other.loglik, abs_tol=1e-6)
+        assert np.allclose(A.forecast(one, 5), A.forecast(other, 5), rtol=1e-4, atol=1e-4)
+
+
+def test_groups_stay_whole_across_frames():
+    rows = pd.DataFrame({"k": np.repeat([1, 2, 3, 4], [3, 9, 1, 4]), "pos": range(17)})
+    found = list(FC.whole_groups((rows[i: i + 2] for i in range(0, 17, 2)), ["k"], least=4))
+    assert [len(g) for groups in found for g in groups] == [3, 9, 1, 4] and len(found) > 1
+
+
 def test_search_asks_once_for_each_full_step():
     calls = []
 
