@@ -64,6 +64,23 @@ def test_series_fitted_side_by_side_equal_single_fits():
         assert np.allclose(A.forecast(one, 5), A.forecast(other, 5), rtol=1e-4, atol=1e-4)
 
 
+def test_walk_forward_fits_routes_side_by_side(spark, monkeypatch):
+    """Three routes with four origins each take four joint fits, with the forecasts of single ones."""
+    values = np.random.default_rng(6).normal(size=(3, 44)).cumsum(axis=1)
+    rows = [(r, k, "train" if k < 40 else "test", float(y)) for r, ys in enumerate(values) for k, y in enumerate(ys)]
+    held, calls, together = [], [], A.fit_many
+    monkeypatch.setattr(FC, "_fit_groups", lambda rows, keys, pos, run, schema: held.append((rows, keys, run)) or rows)
+    FC.walk_forward(spark.createDataFrame(rows, "route long, pos long, part string, y double"), ["route"], A.Order(p=1, d=1))
+    (rows, keys, run), = held
+    groups = [g for _, g in rows.toPandas().sort_values([*keys, "pos"]).groupby(keys)]
+    with monkeypatch.context() as patch:
+        patch.setattr(A, "fit_many", lambda *args: calls.append(1) or together(*args))
+        out = pd.concat(run(groups))
+    assert len(calls) == 4 and len(out) == 12 and (out.status == "ok").all()
+    for row in out.itertuples():
+        assert math.isclose(row.predicted, A.forecast(A.fit(values[row.route, : row.pos], A.Order(p=1, d=1)), 1)[0], rel_tol=1e-3, abs_tol=1e-3)
+
+
 def test_groups_stay_whole_across_frames():
     rows = pd.DataFrame({"k": np.repeat([1, 2, 3, 4], [3, 9, 1, 4]), "pos": range(17)})
     found = list(FC.whole_groups((rows[i: i + 2] for i in range(0, 17, 2)), ["k"], least=4))
